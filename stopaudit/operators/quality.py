@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopaudit.functions.stats import count_true, pct, share_true
+from stopaudit.functions.stats import count_true, pct
 from stopaudit.functions.text import collapse_space, strip_outer_space
 from stopaudit.sources.stops import distinct_stops
 
@@ -17,7 +17,9 @@ STATUTE_CODE = r"^[A-Z]{2}-[0-9]+\.[0-9]+$"
 
 def delay_days(stop_date: F.Column, recorded_at: F.Column) -> F.Column:
     """Whole days from the start of the stop day to the recording time, rounded down."""
-    micros = F.timestampdiff("MICROSECOND", stop_date.cast("timestamp_ntz"), recorded_at.cast("timestamp_ntz"))
+    start = stop_date.cast("timestamp_ntz")
+    end = recorded_at.cast("timestamp_ntz")
+    micros = F.unix_micros(F.to_utc_timestamp(end, "UTC")) - F.unix_micros(F.to_utc_timestamp(start, "UTC"))
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
 
 
