@@ -44,6 +44,11 @@ def enriched_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/stops")
 
 
+def enrich_stops_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All prepared-stop columns plus the filled crime rates."""
+    return inputs.enriched(spark, data_dir, CFG)
+
+
 def stop_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean stop table (re-deliveries collapsed, invalid records quarantined with a reason)."""
     out = work_path(spark, "stop_records_load", data_dir)
@@ -64,7 +69,7 @@ def stops_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
      .option("partitionOverwriteMode", "dynamic").partitionBy("year", "city").parquet(out))
     schema = prep.schema
     back = spark.read.schema(schema).option("basePath", out).parquet(out)
-    return back.select(*PREPARED_COLUMNS)
+    return back.select("stop_id", "year", "city", "subject_race", "arrested")
 
 
 # ---------------------------------------------------------------- descriptive rates
