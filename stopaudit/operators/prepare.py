@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopaudit.config import DEFAULT_CONFIG, AuditConfig
-from stopaudit.operators.joins import bounded_broadcast
+from stopaudit.operators.joins import size_checked
 from stopaudit.sources.crime import crime_rates
 from stopaudit.sources.stops import distinct_stops
 
@@ -44,13 +44,13 @@ def city_mean_rates(rates: DataFrame) -> DataFrame:
 def enrich_stops(prepared: DataFrame, crime: DataFrame) -> DataFrame:
     """Attach city-year crime rates to each stop, filling gaps with the city's mean yearly rate.
 
-    Both crime-side tables have one row per city-year or city, so they are broadcast (after a
-    size check) and the stop side is never shuffled for the join.
+    Both crime-side tables have one row per city-year or city; Spark broadcasts them after its
+    size check, so the stop side is not shuffled for the join.
     """
     rates = crime_rates(crime).select("city", "year", "violent_crime_rate", "property_crime_rate")
     means = city_mean_rates(rates)
-    joined = (prepared.join(bounded_broadcast(rates), ["city", "year"], "left")
-              .join(bounded_broadcast(means), ["city"], "left"))
+    joined = (prepared.join(size_checked(rates), ["city", "year"], "left")
+              .join(size_checked(means), ["city"], "left"))
     return joined.select(
         *[c for c in prepared.columns],
         F.coalesce("violent_crime_rate", "city_violent_rate").alias("violent_crime_rate"),

@@ -12,20 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """Folder for written tables, checkpoints and models.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only on a local
-    master with neither set is a fresh local folder made and registered; a cluster must name
-    a shared folder.
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder. Only on a local master
+    with neither set is a fresh local folder made and registered as the checkpoint folder; a
+    cluster must name a shared folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not path:
-        path = sc.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="stopaudit-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stopaudit-"))
+        path = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
 
