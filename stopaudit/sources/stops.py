@@ -41,11 +41,12 @@ def read_stops(spark: SparkSession, path: str) -> DataFrame:
 def distinct_stops(stops: DataFrame) -> DataFrame:
     """One row per stop_id.
 
-    Re-delivered copies are identical, so any row of a stop_id will do. Spark plans this as a
-    partial + final aggregate, so even a stop_id delivered very many times collapses map-side
-    before the shuffle. Call it after filters and projections so less data is shuffled.
+    Re-delivered copies are identical in every column, so a plain ``distinct`` over the selected
+    columns (stop_id included) keeps one row per stop. Spark plans it as a partial + final hash
+    aggregate: even a stop delivered very many times collapses map-side before the shuffle.
+    Call it after filters and projections so less data is shuffled.
     """
-    return stops.dropDuplicates(["stop_id"])
+    return stops.distinct()
 
 
 def invalid_reason(age_min: float = 10, age_max: float = 100) -> F.Column:
