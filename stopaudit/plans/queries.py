@@ -10,7 +10,7 @@ from stopaudit.functions.labels import column_label, predictor_label
 from stopaudit.operators import classifier as clf
 from stopaudit.operators import encode, logit, metrics, quality, rates
 from stopaudit.operators.importance import permutation_importance as perm_importance
-from stopaudit.operators.prepare import (PREPARED_COLUMNS, cities_without_crime, exclude_reason as drop_reason,
+from stopaudit.operators.prepare import (cities_without_crime, exclude_reason as drop_reason,
                                          fold_reasons, top_reason_values)
 from stopaudit.plans import inputs
 from stopaudit.session import work_path
