@@ -257,3 +257,23 @@ SELECT DISTINCT stop_id, stop_date, city, subject_race, reason_for_stop, outcome
 PARTITIONED_EXPORT_SQL = _P + """
 SELECT stop_id, year, city, subject_race, arrested FROM p
 """
+
+# Race-blind classifier rows: reason, city and weekday coded by sorted position, null last.
+LABEL_ENCODED_SQL = _P + ", " + _R + """
+, m AS (SELECT city, avg(violent_crime_rate) AS mv FROM r GROUP BY city),
+e AS (SELECT p.*, coalesce(r.violent_crime_rate, m.mv) AS violent_crime_rate
+      FROM p LEFT JOIN r ON p.city = r.city AND p.year = r.year LEFT JOIN m ON p.city = m.city
+      WHERE p.reason_for_stop IS DISTINCT FROM 'Driving While Impaired' AND p.arrested IS NOT NULL),
+cr AS (SELECT reason_for_stop AS v, row_number() OVER (ORDER BY reason_for_stop) - 1 AS c
+       FROM (SELECT DISTINCT reason_for_stop FROM e WHERE reason_for_stop IS NOT NULL)),
+cc AS (SELECT city AS v, row_number() OVER (ORDER BY city) - 1 AS c FROM (SELECT DISTINCT city FROM e WHERE city IS NOT NULL)),
+cd AS (SELECT day_of_week AS v, row_number() OVER (ORDER BY day_of_week) - 1 AS c
+       FROM (SELECT DISTINCT day_of_week FROM e WHERE day_of_week IS NOT NULL))
+SELECT e.stop_id, CAST(e.subject_age AS DOUBLE) AS subject_age,
+       CAST(coalesce(cr.c, (SELECT count(*) FROM cr)) AS DOUBLE) AS reason_enc,
+       CAST(coalesce(cc.c, (SELECT count(*) FROM cc)) AS DOUBLE) AS city_enc,
+       CAST(e.hour AS DOUBLE) AS hour, CAST(e.year AS DOUBLE) AS year, CAST(e.month AS DOUBLE) AS month,
+       CAST(coalesce(cd.c, (SELECT count(*) FROM cd)) AS DOUBLE) AS dow_enc, e.violent_crime_rate,
+       CASE WHEN e.arrested THEN 1 ELSE 0 END AS label
+FROM e LEFT JOIN cr ON e.reason_for_stop = cr.v LEFT JOIN cc ON e.city = cc.v LEFT JOIN cd ON e.day_of_week = cd.v
+"""
