@@ -15,7 +15,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return v if math.isinf(v) else round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, bool):
         return int(v)
     if isinstance(v, (datetime.date, datetime.datetime)):
@@ -24,7 +24,8 @@ def norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), (round(x, 6) if isinstance(x, float) and math.isfinite(x) else x)
+                  if x is not None else 0) for x in row)
 
 
 def duck(sql: str, data_dir: str):
@@ -44,6 +45,6 @@ def assert_same(df, sql: str, data_dir: str) -> None:
     for a, b in zip(got, want):
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
-                assert x == y or abs(x - y) <= 1e-6 * max(1.0, abs(y)), f"{a} != {b}"
+                assert x == y or abs(x - y) <= 1e-9 + 1e-7 * abs(y), f"{a} != {b}"
             else:
                 assert x == y, f"{a} != {b}"
