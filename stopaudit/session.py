@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,3 +58,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def fresh_path(spark: SparkSession, job: str) -> str:
+    """A new folder name under the shared folder, for tables that only this run reads."""
+    return f"{shared_dir(spark)}/stopaudit/{job}/{uuid.uuid4().hex}"
