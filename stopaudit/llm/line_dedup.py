@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopaudit.llm.text import pieces, utf8
+from stopaudit.session import fresh_path, stored
 
 WHITE = b" \t\n\x0b\x0c\r"
 KEYS = pa.list_(pa.struct([("key", pa.binary()), ("at", pa.list_(pa.int32()))]))
@@ -57,13 +58,15 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     never dropped. An empty table gives an empty table.
 
     Only hashes and line numbers are counted and joined; the texts are shuffled once, by document. Counts
-    are summed before their shuffle, and Spark splits the join partition of a line that is very common.
+    are summed before their shuffle. The common lines' hashes are written to the shared folder, so that Spark
+    knows their size: it broadcasts few of them, and else splits the join partition of a very common line.
     """
     keys = F.arrow_udf(_line_keys, "array<struct<key: binary, at: array<int>>>")
     without = F.arrow_udf(_without_lines, "struct<text: string, n_lines: bigint, n_dropped: bigint>").asNondeterministic()
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
     lines = rows.select("id", "version", F.explode(keys("doc.text")).alias("line")).select("id", "version", "line.*")
-    common = lines.groupBy("key").count().filter(F.col("count") >= min_docs).select("key")
+    counted = lines.groupBy("key").count().filter(F.col("count") >= min_docs).select("key")
+    common = stored(counted, fresh_path(docs.sparkSession, "common_lines"))
     drops = (lines.join(common, "key", "left_semi").groupBy("id", "version").agg(F.collect_set("at").alias("drops"))
              .select(F.col("id").alias("drop_id"), F.col("version").alias("drop_version"), "drops"))
     same = F.col("id").eqNullSafe(F.col("drop_id")) & (F.col("version") == F.col("drop_version"))

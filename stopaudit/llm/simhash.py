@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stopaudit.llm.components import connected_components
 from stopaudit.llm.text import pieces, utf8
-from stopaudit.session import shared_dir
+from stopaudit.session import fresh_path, shared_dir, stored
 
 BITS = 64
 
@@ -85,7 +85,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2)
     prints = rows.groupBy("print").agg(F.min(F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)])).alias("first"))
     roots = connected_components(linked_fingerprints(prints.select("print"), max_bits))
     classes = prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-    firsts = classes.groupBy("root").agg(F.min("first").alias("first"))
+    firsts = stored(classes.groupBy("root").agg(F.min("first").alias("first")), fresh_path(docs.sparkSession, "groups"))
     found = classes.select("print", "root").join(firsts, "root").select("print", "first")
     stays = (F.col("doc_id").eqNullSafe(F.col("component_id"))) & (F.col("version") == F.col("first.o2"))
     return (rows.join(found, "print")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopaudit.llm.text import UPPER
+from stopaudit.session import fresh_path, stored
 
 WORDS = range(8)
 
@@ -59,7 +60,8 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], blocks:
 
     The list may be of any length. A blocked Bloom filter of it, which never has more than ``blocks`` rows of
     nine numbers, is broadcast; only pages that may be listed go on to the exact hash join, which removes the
-    filter's false positives. Spark splits the partition of an address that very many pages have.
+    filter's false positives. The list's canonical addresses are written to the shared folder once, and Spark
+    splits the partition of an address that very many pages have.
     """
     ordered = sorted(rules, key=lambda r: -len(r.host + r.path))
     host, path = F.col("host"), F.col("path")
@@ -70,7 +72,8 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], blocks:
     names = F.array(*[F.lit(r.host + r.path) for r in ordered]) if ordered else F.array().cast("array<string>")
     verdicts = F.array(*[F.lit(r.verdict) for r in ordered]) if ordered else F.array().cast("array<string>")
 
-    addresses = listed.select(canonical_url(F.col("url")).alias("address")).filter("address <> ''").distinct()
+    distinct = listed.select(canonical_url(F.col("url")).alias("address")).filter("address <> ''").distinct()
+    addresses = stored(distinct, fresh_path(pages.sparkSession, "listed_urls"))
     words = [F.bit_or(f"bit{i}").alias(f"word{i}") for i in WORDS]
     bloom = addresses.select(*_place(F.col("address"), blocks)).groupBy("block").agg(*words)
 

@@ -15,6 +15,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopaudit.session import fresh_path, stored
+
 BLOCK = 1 << 20
 GZIP = 31
 INDEX = "archive string, offset bigint, length bigint, record_id string, kind string"
@@ -29,12 +31,14 @@ def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 10
     empty payload; a null url has no target line; line breaks in a url are percent-encoded. ``date`` is the
     capture time of all records. Each file is one gzip stream, as many crawlers write them. No rows give no records.
 
-    Digests are counted before their shuffle; a payload that very many pages share is split by Spark in the join.
+    Digests are counted before their shuffle. Those of copies are written to the shared folder, and Spark splits
+    the join partition of a payload that very many pages share.
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), F.octet_length(html).alias("size"), F.sha1(html.cast("binary")).alias("digest"))
-    copies = (rows.filter(F.col("size") >= least_bytes).groupBy(F.col("digest").alias("same"))
+    counted = (rows.filter(F.col("size") >= least_bytes).groupBy(F.col("digest").alias("same"))
               .agg(F.max("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    copies = stored(counted, fresh_path(pages.sparkSession, "page_copies"))
     joined = rows.join(copies, (F.col("digest") == F.col("same")) & (F.col("size") >= least_bytes), "left")
     revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
 
