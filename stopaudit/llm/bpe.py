@@ -16,12 +16,10 @@ from tokenizers import Tokenizer
 from stopaudit.llm.text import pieces, utf8
 
 WHITE = b" \t\n\x0b\x0c\r"
-#: What stands between the decoded parts of a text, by the kind of the vocabulary's decoder.
-BETWEEN = {None: " ", "ByteLevel": ""}
 #: White space belongs to the word after it, so that a fragment ends where white space starts.
 FRAGMENT = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 #: Fragments remembered in a task, and the length up to which one is.
-REMEMBERED, SHORT = 1 << 17, 64
+REMEMBERED, SHORT = 1 << 18, 64
 
 
 def byte_letters() -> dict[str, int]:
@@ -46,7 +44,8 @@ class FragmentCoder:
 
     A merge can never reach over a pair of bytes that no token holds. Those pairs that also end a word for the
     vocabulary's own splitting, white space after another byte, are the cuts: what lies between them has the
-    same ids alone as in the text. If a vocabulary joins such pairs, each text is one fragment.
+    same ids alone as in the text. If a vocabulary joins such pairs, each text is one fragment. The ids of the
+    first ``REMEMBERED`` short fragments are kept, which are mostly the frequent ones.
     """
 
     def __init__(self, vocabulary: str):
@@ -54,27 +53,42 @@ class FragmentCoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.between = BETWEEN[(told["decoder"] or {}).get("type")]
+        names = {i: x for x, i in told["model"]["vocab"].items()} | {x["id"]: x["content"] for x in told["added_tokens"]}
+        self.names = names if told["decoder"] is None else None
         self.cuts = cuts_before_white(list(told["model"]["vocab"]))
-        self.known: dict[bytes, tuple[bytes, str]] = {}
-
-    def code(self, text: bytes) -> tuple[np.ndarray, str]:
-        """The ids of a text, and the text decoded from them."""
-        fragments = FRAGMENT.findall(text) if self.cuts else [text]
-        new = list({x for x in fragments if x not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set(fragments))
-        found = self.known
-        for start in range(0, len(new), 4096):
-            part = new[start:start + 4096]
-            for raw, x in zip(part, self.tokenizer.encode_batch([x.decode() for x in part], add_special_tokens=False)):
-                found[raw] = (np.array(x.ids, np.int32).tobytes(), self.tokenizer.decode(x.ids, skip_special_tokens=False))
-        coded = [found[x] for x in fragments]
-        for raw in new:
-            if len(raw) > SHORT:
-                del found[raw]
-        return np.frombuffer(b"".join([x for x, _ in coded]), np.int32), self.between.join([y for x, y in coded if x])
+        self.known: dict[bytes, bytes] = {}
+
+    def learn(self, fragments: list[bytes]) -> None:
+        """Encode fragments in one text, and give each the ids that end in it."""
+        texts = [x.decode() for x in fragments]
+        coded = self.tokenizer.encode("".join(texts), add_special_tokens=False)
+        ids, ends = np.array(coded.ids, np.int32), np.array([end for _, end in coded.offsets], np.int64)
+        owners = np.searchsorted(np.cumsum([len(x) for x in texts]), ends)
+        bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).tolist()
+        for i, x in enumerate(fragments):
+            self.known[x] = ids[bounds[i]:bounds[i + 1]].tobytes()
+
+    def code(self, text: bytes) -> np.ndarray:
+        """The ids of a text."""
+        fragments = FRAGMENT.findall(text) if self.cuts or not text else [text]
+        new = list(dict.fromkeys(x for x in fragments if x not in self.known))
+        for x in [x for x in new if x[0] not in WHITE]:  # the first of a text: not after another
+            self.learn([x])
+        led = [x for x in new if x[0] in WHITE]
+        for start in range(0, len(led), 4096):
+            self.learn(led[start:start + 4096])
+        ids = np.frombuffer(b"".join([self.known[x] for x in fragments]), np.int32)
+        full = len(self.known) > REMEMBERED
+        for x in new:
+            if full or len(x) > SHORT:
+                del self.known[x]
+        return ids
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ids; a vocabulary without a decoder has its tokens side by side, with blanks between."""
+        if self.names is None:
+            return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return " ".join(map(self.names.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -96,10 +110,10 @@ def code_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     def coded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(shared.value)
         for part in pieces(texts, 1 << 20):
-            ids, decoded = zip(*map(coder.code, utf8(part)))
+            ids = [coder.code(x) for x in utf8(part)]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], fields=list(kind))
+            yield pa.StructArray.from_arrays([lists, pa.array(map(coder.decode, ids), pa.string())], fields=list(kind))
 
     rows = docs.select(F.struct("*").alias("doc")).select("doc", coded.asNondeterministic()("doc.text").alias("found"))
     return rows.select(*[F.col(f"doc.`{c}`") for c in docs.columns if c not in ("ids", "decoded")], "found.*")

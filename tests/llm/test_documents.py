@@ -165,7 +165,7 @@ def test_token_ids_equal_the_whole_text(documents, name):
 
 def test_fragments_end_where_white_space_starts():
     coder = FragmentCoder(queries.vocabulary())
-    assert coder.cuts and len(coder.code(b"one two\n two  ")[0]) == 3 and set(coder.known) == {b"one", b" two", b"\n two", b"  "}
+    assert coder.cuts and len(coder.code(b"one two\n two  ")) == 3 and set(coder.known) == {b"one", b" two", b"\n two", b"  "}
 
 
 def plain_hits(text, items, size=10):
