@@ -83,6 +83,10 @@ class GbtParams:
     learning_rate: float = 0.1
     min_rows_per_leaf: int = 100
     max_bins: int = 255
+    #: Training rows are a hash sample of about this many stops, dealt over a fixed number of partitions,
+    #: so that the same stops and seed give the same trees on any cluster.
+    max_rows: int = 2_000_000
+    partitions: int = 4
 
 
 @dataclass(frozen=True)

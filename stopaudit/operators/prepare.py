@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopaudit.config import DEFAULT_CONFIG, AuditConfig
-from stopaudit.operators.joins import size_checked
 from stopaudit.sources.crime import crime_rates
 from stopaudit.sources.stops import distinct_stops
 
@@ -49,8 +48,8 @@ def enrich_stops(prepared: DataFrame, crime: DataFrame) -> DataFrame:
     """
     rates = crime_rates(crime).select("city", "year", "violent_crime_rate", "property_crime_rate")
     means = city_mean_rates(rates)
-    joined = (prepared.join(size_checked(rates), ["city", "year"], "left")
-              .join(size_checked(means), ["city"], "left"))
+    joined = (prepared.join(rates, ["city", "year"], "left")
+              .join(means, ["city"], "left"))
     return joined.select(
         *[c for c in prepared.columns],
         F.coalesce("violent_crime_rate", "city_violent_rate").alias("violent_crime_rate"),
@@ -59,8 +58,8 @@ def enrich_stops(prepared: DataFrame, crime: DataFrame) -> DataFrame:
 
 
 def cities_without_crime(prepared: DataFrame, crime: DataFrame) -> DataFrame:
-    """Cities of stops that have no row in the crime table (their rates stay null)."""
-    return (prepared.select("city").distinct()
+    """Cities of stops that have no row in the crime table (their rates stay null), with their stops."""
+    return (prepared.groupBy("city").agg(F.count(F.lit(1)).alias("stops"))
             .join(crime.select("city").distinct(), "city", "left_anti"))
 
 

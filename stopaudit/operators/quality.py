@@ -9,18 +9,13 @@ from stopaudit.functions.stats import count_true, pct
 from stopaudit.functions.text import collapse_space, strip_outer_space
 from stopaudit.sources.stops import distinct_stops
 
-MICROS_PER_DAY = 86_400_000_000
-
 # A statute code: two upper-case letters, '-', digits, '.', digits (e.g. TC-142.3).
 STATUTE_CODE = r"^[A-Z]{2}-[0-9]+\.[0-9]+$"
 
 
 def delay_days(stop_date: F.Column, recorded_at: F.Column) -> F.Column:
     """Whole days from the start of the stop day to the recording time, rounded down."""
-    start = stop_date.cast("timestamp_ntz")
-    end = recorded_at.cast("timestamp_ntz")
-    micros = F.unix_micros(F.to_utc_timestamp(end, "UTC")) - F.unix_micros(F.to_utc_timestamp(start, "UTC"))
-    return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.datediff(recorded_at.cast("timestamp_ntz").cast("date"), stop_date)
 
 
 def late_arrival_report(stops: DataFrame, late_days: int = 30) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from stopaudit.config import DEFAULT_CONFIG, AuditConfig
 from stopaudit.functions.labels import outcome_label
 from stopaudit.functions.stats import count_true, pct, rank_in, season_of_month, share_true, wald_half_width
-from stopaudit.operators.joins import size_checked
 from stopaudit.sources.crime import crime_rates
 
 
@@ -78,7 +77,7 @@ def city_year_context(prepared: DataFrame, crime: DataFrame) -> DataFrame:
         count_true(F.col("arrested")).cast("long").alias("arrests"),
         pct(share_true(F.col("arrested"))).alias("arrest_rate"))
     rates = crime_rates(crime).select("city", "year", "violent_crime_rate", "property_crime_rate")
-    return agg.join(size_checked(rates), ["city", "year"], "inner").orderBy("city", "year")
+    return agg.join(rates, ["city", "year"], "inner").orderBy("city", "year")
 
 
 def outcome_distribution(prepared: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from stopaudit.config import DEFAULT_CONFIG, AuditConfig
 from stopaudit.operators.encode import label_encode, split_parts
-from stopaudit.operators.prepare import enrich_stops, prepare_stops
-from stopaudit.session import table_path, work_path
+from stopaudit.operators.prepare import PREPARED_COLUMNS, enrich_stops, prepare_stops
+from stopaudit.session import input_state, table_path, work_path
 from stopaudit.sources.crime import read_crime
 from stopaudit.sources.stops import read_stops
 
@@ -25,8 +25,9 @@ def cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "crime_sheet_cells"))
 
 
-def prepared(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    return prepare_stops(stops(spark, data_dir), cfg)
+def prepared(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG, columns: tuple[str, ...] = PREPARED_COLUMNS) -> DataFrame:
+    """Prepared stops with ``stop_id`` and the named columns, so that no others are read or shuffled."""
+    return prepare_stops(stops(spark, data_dir), cfg, tuple(dict.fromkeys(("stop_id", *columns))))
 
 
 def enriched(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -39,7 +40,7 @@ def model_table(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_C
     Storing the table fixes each stop's part for every later job (training, scoring, audit)
     and cuts the lineage of preparation, enrichment, coding and split.
     """
-    path = work_path(spark, "model_rows", data_dir, repr(cfg))
+    path = work_path(spark, "model_rows", data_dir, repr(cfg), input_state(spark, data_dir))
     rows = split_parts(label_encode(enriched(spark, data_dir, cfg), cfg), cfg)
     rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -48,7 +49,7 @@ def model_table(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_C
 def stored_model_table(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """The stored classifier rows, made when missing."""
     from stopaudit.session import path_exists
-    path = work_path(spark, "model_rows", data_dir, repr(cfg))
+    path = work_path(spark, "model_rows", data_dir, repr(cfg), input_state(spark, data_dir))
     if path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)
     return model_table(spark, data_dir, cfg)

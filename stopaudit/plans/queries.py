@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from stopaudit.config import DEFAULT_CONFIG, RACE_BLIND_FEATURES, SEARCH_AWARE_FEATURES
 from stopaudit.functions.labels import column_label, predictor_label
 from stopaudit.operators import classifier as clf
-from stopaudit.operators import encode, logit, metrics, quality, rates
+from stopaudit.operators import encode, logit, metrics, peers, quality, rates
 from stopaudit.operators.importance import permutation_importance as perm_importance
 from stopaudit.operators.prepare import (cities_without_crime, exclude_reason as drop_reason,
                                          fold_reasons, top_reason_values)
 from stopaudit.plans import inputs
-from stopaudit.session import work_path
+from stopaudit.session import input_state, table_path, work_path
 from stopaudit.sources import sheets
 from stopaudit.sources.crime import crime_rates as rates_of, read_crime_csv, write_crime_csv
 from stopaudit.sources.stops import STOP_COLUMNS, load_stop_records
@@ -56,6 +56,19 @@ def stop_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.select(*STOP_COLUMNS)
 
 
+def stop_records_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stop records that the load rejects, with the first rule that each fails, as stored."""
+    out = work_path(spark, "stop_records_quarantine", data_dir)
+    _, rejected = load_stop_records(inputs.stops(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
+    return rejected.select(*STOP_COLUMNS, F.col("invalid_reason").alias("reason"))
+
+
+def stop_cities_without_crime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities of prepared stops without any crime row, with their stops, as stored beside the enriched stops."""
+    enriched_stops(spark, data_dir)
+    return spark.read.parquet(f"{work_path(spark, 'enriched_stops', data_dir)}/cities_without_crime")
+
+
 def stops_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared stops written partitioned by year and city (rerun replaces its partitions), read back.
 
@@ -76,51 +89,51 @@ def stops_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_summary(spark, data_dir):
-    return rates.dataset_summary(inputs.prepared(spark, data_dir, CFG))
+    return rates.dataset_summary(inputs.prepared(spark, data_dir, CFG, ("city", "year", "arrested")))
 
 
 def arrest_rate_ci(spark, data_dir):
-    return rates.arrest_rate_ci(inputs.prepared(spark, data_dir, CFG), CFG)
+    return rates.arrest_rate_ci(inputs.prepared(spark, data_dir, CFG, ("subject_race", "arrested")), CFG)
 
 
 def arrest_rate_ci_by_reason(spark, data_dir):
-    return rates.arrest_rate_ci_by_reason(inputs.prepared(spark, data_dir, CFG), CFG)
+    return rates.arrest_rate_ci_by_reason(inputs.prepared(spark, data_dir, CFG, ("subject_race", "reason_for_stop", "arrested")), CFG)
 
 
 def arrest_rate_matrix(spark, data_dir):
-    return rates.arrest_rate_matrix(inputs.prepared(spark, data_dir, CFG), CFG)
+    return rates.arrest_rate_matrix(inputs.prepared(spark, data_dir, CFG, ("city", "subject_race", "arrested")), CFG)
 
 
 def search_rate(spark, data_dir):
-    return rates.search_rate(inputs.prepared(spark, data_dir, CFG), CFG)
+    return rates.search_rate(inputs.prepared(spark, data_dir, CFG, ("subject_race", "search_conducted")), CFG)
 
 
 def city_year_context(spark, data_dir):
-    return rates.city_year_context(inputs.prepared(spark, data_dir, CFG), inputs.crime(spark, data_dir))
+    return rates.city_year_context(inputs.prepared(spark, data_dir, CFG, ("city", "year", "arrested")), inputs.crime(spark, data_dir))
 
 
 def outcome_distribution(spark, data_dir):
-    return rates.outcome_distribution(inputs.prepared(spark, data_dir, CFG))
+    return rates.outcome_distribution(inputs.prepared(spark, data_dir, CFG, ("outcome",)))
 
 
 def top_reasons(spark, data_dir):
-    return top_reason_values(inputs.prepared(spark, data_dir, CFG), CFG.top_reasons)
+    return top_reason_values(inputs.prepared(spark, data_dir, CFG, ("reason_for_stop",)), CFG.top_reasons)
 
 
 def reason_counts(spark, data_dir):
-    return rates.reason_counts(inputs.prepared(spark, data_dir, CFG))
+    return rates.reason_counts(inputs.prepared(spark, data_dir, CFG, ("reason_for_stop", "arrested")))
 
 
 def season_counts(spark, data_dir):
-    return rates.season_counts(inputs.prepared(spark, data_dir, CFG))
+    return rates.season_counts(inputs.prepared(spark, data_dir, CFG, ("month", "arrested")))
 
 
 def hour_weekday_counts(spark, data_dir):
-    return rates.hour_weekday_counts(inputs.prepared(spark, data_dir, CFG))
+    return rates.hour_weekday_counts(inputs.prepared(spark, data_dir, CFG, ("day_of_week", "hour", "arrested")))
 
 
 def approx_age_quantiles(spark, data_dir):
-    return quality.approx_age_quantiles(inputs.prepared(spark, data_dir, CFG))
+    return quality.approx_age_quantiles(inputs.prepared(spark, data_dir, CFG, ("subject_race", "subject_age")))
 
 
 # ---------------------------------------------------------------- crime table
@@ -173,6 +186,12 @@ def crime_sheet_ingest(spark, data_dir):
     return read_crime_csv(spark, f"{out}/crime_csv")
 
 
+def sheet_rejected_files(spark, data_dir):
+    """State spreadsheets without a header line, as the ingest stores them."""
+    crime_sheet_ingest(spark, data_dir)
+    return spark.read.parquet(f"{work_path(spark, 'crime_sheet_ingest', data_dir)}/rejected_files").select("file_name")
+
+
 def crime_csv_roundtrip(spark, data_dir):
     """The ingested crime table written as headed CSV (no index column) and read back by name."""
     cells = inputs.cells(spark, data_dir)
@@ -208,12 +227,21 @@ def officer_stop_profile(spark, data_dir):
     return quality.officer_stop_profile(inputs.stops(spark, data_dir))
 
 
+def officer_peer_benchmark(spark, data_dir):
+    return peers.officer_peer_benchmark(inputs.stops(spark, data_dir))
+
+
+def adjusted_race_odds(spark, data_dir):
+    columns = ("city", "year", "reason_for_stop", "subject_race", "arrested")
+    return peers.adjusted_race_odds(inputs.prepared(spark, data_dir, CFG, columns), CFG.race_order)
+
+
 # ---------------------------------------------------------------- labels
 
 
 def label_columns(spark, data_dir):
     """Display label of every column of the stop table."""
-    names = inputs.stops(spark, data_dir).columns
+    names = spark.read.parquet(table_path(data_dir, "traffic_stops")).columns
     df = spark.createDataFrame([(n,) for n in names], "column_name string")
     return df.select("column_name", column_label(F.col("column_name")).alias("label"))
 
@@ -222,12 +250,12 @@ def label_columns(spark, data_dir):
 
 
 def reason_folded(spark, data_dir):
-    prep = inputs.prepared(spark, data_dir, CFG)
+    prep = inputs.prepared(spark, data_dir, CFG, ("reason_for_stop",))
     return fold_reasons(prep, CFG).select("stop_id", "reason_for_stop", "reason_cat")
 
 
 def exclude_reason(spark, data_dir):
-    prep = inputs.prepared(spark, data_dir, CFG)
+    prep = inputs.prepared(spark, data_dir, CFG, ("reason_for_stop", "arrested"))
     return drop_reason(prep, CFG.excluded_reason).select("stop_id", "reason_for_stop", "arrested")
 
 
@@ -304,7 +332,7 @@ def race_blind_model(spark, data_dir, features=RACE_BLIND_FEATURES, name="race_b
     """The fitted classifier, trained once per data folder and stored for later scoring jobs."""
     rows = inputs.stored_model_table(spark, data_dir, CFG)
     train = encode.with_class_weights(inputs.train_part(rows))
-    path = work_path(spark, name, data_dir, repr(CFG), ",".join(features))
+    path = work_path(spark, name, data_dir, repr(CFG), ",".join(features), input_state(spark, data_dir))
     return clf.fit_or_load(path, train, features, CFG.gbt, CFG.seed)
 
 
@@ -367,6 +395,6 @@ def search_aware_classifier(spark, data_dir):
     encode.split_parts(rows, CFG).write.mode("overwrite").parquet(path)
     rows = spark.read.parquet(path)
     train = encode.with_class_weights(inputs.train_part(rows))
-    model_path = work_path(spark, "search_aware_model", data_dir, repr(CFG))
+    model_path = work_path(spark, "search_aware_model", data_dir, repr(CFG), input_state(spark, data_dir))
     model = clf.fit_or_load(model_path, train, SEARCH_AWARE_FEATURES, CFG.gbt, CFG.seed)
     return clf.score(model, inputs.test_part(rows), SEARCH_AWARE_FEATURES).select("stop_id", "label", "score")

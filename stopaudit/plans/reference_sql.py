@@ -277,3 +277,50 @@ SELECT e.stop_id, CAST(e.subject_age AS DOUBLE) AS subject_age,
        CASE WHEN e.arrested THEN 1 ELSE 0 END AS label
 FROM e LEFT JOIN cr ON e.reason_for_stop = cr.v LEFT JOIN cc ON e.city = cc.v LEFT JOIN cd ON e.day_of_week = cd.v
 """
+
+# Each officer's arrests beside the mean arrest share of the other officers' stops of the same kind.
+OFFICER_PEERS_SQL = """
+WITH s AS (SELECT DISTINCT stop_id, officer_id, city, year, reason_for_stop, CAST(arrested AS INTEGER) AS y
+           FROM traffic_stops WHERE officer_id IS NOT NULL AND arrested IS NOT NULL),
+x AS (SELECT a.stop_id, a.officer_id, a.y, avg(b.y) AS p FROM s a JOIN s b ON a.city = b.city AND a.year = b.year
+      AND a.reason_for_stop IS NOT DISTINCT FROM b.reason_for_stop AND a.officer_id <> b.officer_id GROUP BY ALL)
+SELECT officer_id, count(*) AS stops, sum(y) AS arrests, sum(p) AS expected_arrests, sqrt(sum(p * (1 - p))) AS spread,
+       CASE WHEN sum(p) > 0 THEN sum(y) / sum(p) END AS arrest_ratio FROM x GROUP BY officer_id
+"""
+
+# Odds of arrest between races, pooled over city, year and reason.
+ADJUSTED_ODDS_SQL = _P + """
+, c AS (SELECT city, year, reason_for_stop AS w, subject_race AS g, sum(CAST(arrested AS INTEGER)) AS y, sum(1 - CAST(arrested AS INTEGER)) AS z
+        FROM p WHERE arrested IS NOT NULL GROUP BY ALL),
+k AS (SELECT DISTINCT city, year, w FROM c),
+g AS (SELECT unnest(['black', 'white', 'hispanic', 'asian/pacific islander']) AS g),
+t AS (SELECT i.g AS i, j.g AS j, coalesce(u.y, 0) AS a, coalesce(u.z, 0) AS b, coalesce(v.y, 0) AS c, coalesce(v.z, 0) AS d
+      FROM g i JOIN g j ON i.g <> j.g CROSS JOIN k
+      LEFT JOIN c u ON u.g = i.g AND u.city = k.city AND u.year = k.year AND u.w IS NOT DISTINCT FROM k.w
+      LEFT JOIN c v ON v.g = j.g AND v.city = k.city AND v.year = k.year AND v.w IS NOT DISTINCT FROM k.w),
+m AS (SELECT i, j, a * d / (a + b + c + d) AS r, b * c / (a + b + c + d) AS s, (a + d) / (a + b + c + d) AS p, (b + c) / (a + b + c + d) AS q
+      FROM t WHERE a + b + c + d > 0),
+o AS (SELECT i, j, sum(r) AS r, sum(s) AS s, sum(p * r) / (2 * sum(r) ^ 2) + sum(p * s + q * r) / (2 * sum(r) * sum(s)) + sum(q * s) / (2 * sum(s) ^ 2) AS v
+      FROM m GROUP BY i, j)
+SELECT i AS subject_race, j AS baseline_race, CASE WHEN r > 0 AND s > 0 THEN r / s END AS odds_ratio,
+       CASE WHEN r > 0 AND s > 0 THEN r / s * exp(-1.96 * sqrt(v)) END AS or_ci_lower, CASE WHEN r > 0 AND s > 0 THEN r / s * exp(1.96 * sqrt(v)) END AS or_ci_upper
+FROM o
+"""
+
+# Cities of prepared stops that never occur among the crime rows.
+CITIES_WITHOUT_CRIME_SQL = _P + """
+SELECT city, count(*) AS stops FROM p WHERE city NOT IN (SELECT city FROM crime_reports) GROUP BY city
+"""
+
+# State spreadsheets none of whose lines begins with 'City'.
+REJECTED_FILES_SQL = """
+SELECT file_name FROM crime_sheet_cells WHERE file_name ILIKE '%north%'
+GROUP BY file_name HAVING count(*) FILTER (WHERE trim(cells[1]) = 'City') = 0
+"""
+
+# Stop records with an impossible age, hour or recording time, and the first of these that applies.
+QUARANTINE_SQL = """
+SELECT * FROM (SELECT DISTINCT *, CASE WHEN subject_age < 10 OR subject_age > 100 THEN 'age' WHEN hour < 0 OR hour > 23 THEN 'hour'
+                                  WHEN recorded_at < CAST(stop_date AS TIMESTAMP) THEN 'recorded_before_stop' END AS reason FROM traffic_stops)
+WHERE reason IS NOT NULL
+"""

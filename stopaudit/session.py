@@ -63,3 +63,20 @@ def table_path(data_dir: str, name: str) -> str:
 def fresh_path(spark: SparkSession, job: str) -> str:
     """A new folder name under the shared folder, for tables that only this run reads."""
     return f"{shared_dir(spark)}/stopaudit/{job}/{uuid.uuid4().hex}"
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())
+
+
+def input_state(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ("traffic_stops", "crime_reports")) -> str:
+    """A digest of the tables' file names, sizes and change times, which changes when their data do."""
+    found = []
+    for table in tables:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+        files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()

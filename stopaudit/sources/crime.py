@@ -44,7 +44,7 @@ def read_crime_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_crime_csv(crime: DataFrame, path: str) -> None:
     """Write the crime table as CSV with one header line and no index column, replacing earlier runs."""
-    crime.select(*CRIME_COLUMNS).write.mode("overwrite").option("header", True).csv(path)
+    crime.select(*CRIME_COLUMNS).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
 def per_thousand(count: str, population: str = "population") -> F.Column:

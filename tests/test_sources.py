@@ -104,3 +104,20 @@ def test_merges_are_idempotent(spark, scratch):
     merge_crime(f"{scratch}/c", spark.createDataFrame([("A", 2015, 10), ("A", 2014, 9)], sch2))
     out = merge_crime(f"{scratch}/c", spark.createDataFrame([("A", 2015, 11), ("A", 2016, 12)], sch2))
     assert sorted(tuple(r) for r in out.collect()) == [("A", 2014, 9), ("A", 2015, 11), ("A", 2016, 12)]
+
+
+def test_lateness_does_not_depend_on_the_time_zone(spark):
+    from stopaudit.operators.quality import delay_days
+    row = spark.sql("SELECT DATE'2015-03-07' AS d, TIMESTAMP_NTZ'2015-03-08 23:30:00' AS r")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert row.select(delay_days(row.d, row.r)).first()[0] == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_rates_shuffle_only_their_columns(spark, data_root):
+    from stopaudit.plans import queries
+    plan = queries.arrest_rate_ci(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "subject_race" in plan and "hashpartitioning(stop_id" in plan and "violation" not in plan and "reason_for_stop" not in plan
