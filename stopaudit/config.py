@@ -79,7 +79,7 @@ class GbtParams:
     """Gradient-boosted tree settings of the arrest classifier."""
 
     rounds: int = 300
-    max_depth: int = 6
+    max_depth: int = 3
     learning_rate: float = 0.1
     min_rows_per_leaf: int = 100
     max_bins: int = 255
