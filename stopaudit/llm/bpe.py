@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stopaudit.llm.text import pieces, utf8
+from stopaudit.llm.text import pieces, small_batches, utf8
 
 WHITE = b" \t\n\x0b\x0c\r"
 #: White space belongs to the word after it, so that a fragment ends where white space starts.
@@ -103,6 +103,7 @@ def code_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     special tokens are added; those written in a text get their ids, and decoding keeps them. Added columns
     replace input columns of those names. A null text counts as empty and has no ids.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopaudit.llm.text import pieces, utf8
+from stopaudit.llm.text import pieces, small_batches, utf8
 
 #: A to Z become lower case, other ASCII bytes that are no letter or digit become blanks.
 PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
@@ -75,6 +75,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 10, c
     Up to ``most`` windows are broadcast as a hash set of the exact word runs, so that hits need no second
     look. A larger benchmark is joined by window instead, with the windows' text compared in the join.
     """
+    small_batches(docs.sparkSession)
     kind = "struct<n_words: bigint, n_hit: bigint, items: array<string>, clean: string>"
 
     @F.arrow_udf("array<binary>")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopaudit.llm.text import pieces
+from stopaudit.llm.text import pieces, small_batches
 
 #: Texts held as one dense presence matrix.
 ROWS = 128
@@ -104,6 +104,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     They replace input columns of those names. A null text or one without letters is ``undetermined`` with
     score 0, as is every text if the model knows no language; of equal scores, the first language by name wins.
     """
+    small_batches(docs.sparkSession)
     params = model.params
     shared = docs.sparkSession.sparkContext.broadcast(model)
     result = pa.struct([("lang", pa.string()), ("score", pa.float64())])

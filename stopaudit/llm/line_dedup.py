@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopaudit.llm.text import pieces, utf8
+from stopaudit.llm.text import pieces, small_batches, utf8
 from stopaudit.session import fresh_path, stored
 
 WHITE = b" \t\n\x0b\x0c\r"
@@ -61,6 +61,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     are summed before their shuffle. The common lines' hashes are written to the shared folder, so that Spark
     knows their size: it broadcasts few of them, and else splits the join partition of a very common line.
     """
+    small_batches(docs.sparkSession)
     keys = F.arrow_udf(_line_keys, "array<struct<key: binary, at: array<int>>>")
     without = F.arrow_udf(_without_lines, "struct<text: string, n_lines: bigint, n_dropped: bigint>").asNondeterministic()
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopaudit.llm.text import UPPER, pieces, utf8
+from stopaudit.llm.text import UPPER, pieces, small_batches, utf8
 
 SYMBOLS = b"#*$%&|<>"
 WHITE = b" \t\n\x0b\x0c\r"
@@ -197,6 +197,7 @@ def judge_quality(docs: DataFrame, model: LineModel, params: QualityParams = Qua
     and kept (passes the base rules, and content holds at least ``min_content`` of the text). A null text
     counts as empty, has no words and fails.
     """
+    small_batches(docs.sparkSession)
     kind = pa.struct([(x, pa.int64()) for x in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")] + [("content_share", pa.float64())])
 
     @F.arrow_udf("struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint, content_share: double>")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopaudit.llm.components import connected_components
-from stopaudit.llm.text import pieces, utf8
+from stopaudit.llm.text import pieces, small_batches, utf8
 from stopaudit.session import fresh_path, shared_dir, stored
 
 BITS = 64
@@ -79,6 +79,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2)
 
     Copies are folded into their fingerprint before any search, so a large group of copies costs one row.
     """
+    small_batches(docs.sparkSession)
     shared_dir(docs.sparkSession)
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), _fingerprints(shingle)("text").alias("print")).checkpoint()
     order = [F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), F.col("version")]

@@ -7,9 +7,19 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: A to Z in upper case; every other byte or character stays as it is.
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Rows that a task hands to Python at once.
+BATCH = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches to ``BATCH`` rows: whole texts are long, and a task holds several batches."""
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH:
+        spark.conf.set(BATCH_SETTING, BATCH)
 
 
 def pieces(arrays: Iterable[pa.Array], max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
