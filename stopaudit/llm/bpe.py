@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 from stopaudit.llm.text import pieces, small_batches, utf8
 
 WHITE = b" \t\n\x0b\x0c\r"
-#: White space belongs to the word after it, so that a fragment ends where white space starts.
-FRAGMENT = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+#: A fragment ends where white space starts, which belongs to the word after it, and after a plain word before a mark.
+FRAGMENT = re.compile(rb"[ \t-\r]*+(?:[A-Za-z]++(?=[,.;:!?])|[^ \t-\r]++)|[ \t-\r]+")
 #: Fragments remembered in a task, and the length up to which one is.
 REMEMBERED, SHORT = 1 << 18, 64
 
@@ -29,22 +29,19 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def cuts_before_white(vocabulary: list[str]) -> bool:
-    """Whether no token joins white space to a byte before it, so that every such place is a certain cut."""
+def cuts_are_certain(vocabulary: list[str]) -> bool:
+    """Whether no token joins white space to another byte before it, nor a mark to a letter from A to Z before it."""
     letters = byte_letters()
-    for token in vocabulary:
-        raw = bytes(letters.get(c, 0) for c in token)
-        if any(b in WHITE and a not in WHITE for a, b in zip(raw, raw[1:])):
-            return False
-    return True
+    joined = re.compile(rb"[^ \t-\r][ \t-\r]|[A-Za-z][,.;:!?]")
+    return not any(joined.search(bytes(letters.get(c, 0) for c in token)) for token in vocabulary)
 
 
 class FragmentCoder:
     """Codes texts fragment by fragment with a vocabulary in the format of the ``tokenizers`` library.
 
     A merge can never reach over a pair of bytes that no token holds. Those pairs that also end a word for the
-    vocabulary's own splitting, white space after another byte, are the cuts: what lies between them has the
-    same ids alone as in the text. If a vocabulary joins such pairs, each text is one fragment. The ids of the
+    vocabulary's own splitting, white space after another byte and a mark after a letter, are the cuts: what lies
+    between them has the same ids alone as in the text. If a vocabulary joins such pairs, each text is one fragment. The ids of the
     first ``REMEMBERED`` short fragments are kept, which are mostly the frequent ones.
     """
 
@@ -55,7 +52,7 @@ class FragmentCoder:
         self.tokenizer.no_padding()
         names = {i: x for x, i in told["model"]["vocab"].items()} | {x["id"]: x["content"] for x in told["added_tokens"]}
         self.names = names if told["decoder"] is None else None
-        self.cuts = cuts_before_white(list(told["model"]["vocab"]))
+        self.cuts = cuts_are_certain([*told["model"]["vocab"], *(x["content"] for x in told["added_tokens"])])
         self.known: dict[bytes, bytes] = {}
 
     def learn(self, fragments: list[bytes]) -> None:
@@ -68,16 +65,16 @@ class FragmentCoder:
         for i, x in enumerate(fragments):
             self.known[x] = ids[bounds[i]:bounds[i + 1]].tobytes()
 
-    def code(self, text: bytes) -> np.ndarray:
-        """The ids of a text."""
-        fragments = FRAGMENT.findall(text) if self.cuts or not text else [text]
-        new = list(dict.fromkeys(x for x in fragments if x not in self.known))
-        for x in [x for x in new if x[0] not in WHITE]:  # the first of a text: not after another
+    def code(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text."""
+        split = [FRAGMENT.findall(x) if self.cuts or not x else [x] for x in texts]
+        new = list(set().union(*split).difference(self.known))
+        for x in [x for x in new if x[0] not in WHITE]:  # the first of a text or a mark: not certain to be apart from any other
             self.learn([x])
         led = [x for x in new if x[0] in WHITE]
         for start in range(0, len(led), 4096):
             self.learn(led[start:start + 4096])
-        ids = np.frombuffer(b"".join([self.known[x] for x in fragments]), np.int32)
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, x)), np.int32) for x in split]
         full = len(self.known) > REMEMBERED
         for x in new:
             if full or len(x) > SHORT:
@@ -111,7 +108,7 @@ def code_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     def coded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(shared.value)
         for part in pieces(texts, 1 << 20):
-            ids = [coder.code(x) for x in utf8(part)]
+            ids = coder.code(utf8(part))
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
             yield pa.StructArray.from_arrays([lists, pa.array(map(coder.decode, ids), pa.string())], fields=list(kind))
