@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stopaudit.config import DEFAULT_CONFIG, AuditConfig
 from stopaudit.operators.encode import label_encode, split_parts
 from stopaudit.operators.prepare import PREPARED_COLUMNS, enrich_stops, prepare_stops
-from stopaudit.session import input_state, table_path, work_path
+from stopaudit.session import fresh_path, input_state, path_exists, stored, table_path, work_path
 from stopaudit.sources.crime import read_crime
 from stopaudit.sources.stops import read_stops
 
@@ -41,14 +41,13 @@ def model_table(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_C
     and cuts the lineage of preparation, enrichment, coding and split.
     """
     path = work_path(spark, "model_rows", data_dir, repr(cfg), input_state(spark, data_dir))
-    rows = split_parts(label_encode(enriched(spark, data_dir, cfg), cfg), cfg)
+    rows = split_parts(stored(label_encode(enriched(spark, data_dir, cfg), cfg), fresh_path(spark, "coded_rows")), cfg)
     rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def stored_model_table(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """The stored classifier rows, made when missing."""
-    from stopaudit.session import path_exists
     path = work_path(spark, "model_rows", data_dir, repr(cfg), input_state(spark, data_dir))
     if path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from stopaudit.config import DEFAULT_CONFIG, RACE_BLIND_FEATURES, SEARCH_AWARE_FEATURES
 from stopaudit.functions.labels import column_label, predictor_label
 from stopaudit.operators import classifier as clf
-from stopaudit.operators import encode, logit, metrics, peers, quality, rates
+from stopaudit.operators import encode, flagging, logit, metrics, peers, quality, rates
 from stopaudit.operators.importance import permutation_importance as perm_importance
 from stopaudit.operators.prepare import (cities_without_crime, exclude_reason as drop_reason,
                                          fold_reasons, top_reason_values)
 from stopaudit.plans import inputs
-from stopaudit.session import input_state, table_path, work_path
+from stopaudit.session import fresh_path, input_state, stored, table_path, work_path, write_table
 from stopaudit.sources import sheets
 from stopaudit.sources.crime import crime_rates as rates_of, read_crime_csv, write_crime_csv
 from stopaudit.sources.stops import STOP_COLUMNS, load_stop_records
@@ -72,13 +72,11 @@ def stop_cities_without_crime(spark: SparkSession, data_dir: str) -> DataFrame:
 def stops_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared stops written partitioned by year and city (rerun replaces its partitions), read back.
 
-    Rows are spread over a few tasks per partition value (a salt from the stop id) so one large
-    city does not fall to a single writer.
+    Spark gathers the rows of a year and city and splits them by size, so that a large city has many writers.
     """
     out = work_path(spark, "stops_partitioned_export", data_dir)
     prep = inputs.prepared(spark, data_dir, CFG)
-    salt = F.pmod(F.xxhash64("stop_id"), F.lit(8))
-    (prep.repartition("year", "city", salt).write.mode("overwrite")
+    (prep.hint("rebalance", "year", "city").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("year", "city").parquet(out))
     schema = prep.schema
     back = spark.read.schema(schema).option("basePath", out).parquet(out)
@@ -307,6 +305,27 @@ def odds_ratios(spark, data_dir):
     return logit.odds_ratio_table(logit_coefficients(spark, data_dir))
 
 
+def arrest_odds_full_reasons(spark, data_dir):
+    """Odds of arrest by every stop reason, without drunk-driving stops, with hour and year as further predictors.
+
+    Levels whose stops are all arrests or all non-arrests cannot be estimated; they leave the fit with their
+    stops and are listed with nulls. The fit's observations and pseudo R-squared are stored beside the odds.
+    """
+    out = work_path(spark, "arrest_odds_full_reasons", data_dir)
+    stops = drop_reason(inputs.enriched(spark, data_dir, CFG), CFG.excluded_reason).withColumn("reason_cat", F.col("reason_for_stop"))
+    rows = stored(logit.model_rows(stops).select("stop_id", "y", *logit.FULL_NUMERIC, *logit.CATEGORICAL), f"{out}/rows")
+    lost = stored(logit.separated_levels(rows), f"{out}/levels_outside")
+    rows = stored(logit.without_levels(rows, lost), f"{out}/model_rows")
+    dummies = logit.predictor_names(logit.design_levels(rows))
+    names, cols = (part(dummies, logit.FULL_NUMERIC) for part in (logit.predictor_list, logit.feature_columns))
+    model = logit.fit_logit(logit.design_wide(rows, dummies, logit.FULL_NUMERIC), names, cols)
+    write_table(logit.fit_summary(model, spark), f"{out}/logit_fit")
+    odds = logit.coefficient_table(model, names, spark).filter("predictor <> 'const'").select(
+        "predictor", "odds_ratio", "or_ci_lower", "or_ci_upper", "p_value")
+    outside = lost.select(F.concat_ws("_", "column", "level").alias("predictor"))
+    return stored(odds.unionByName(outside, allowMissingColumns=True), f"{out}/odds_ratios")
+
+
 # ---------------------------------------------------------------- race-blind classifier
 
 
@@ -379,12 +398,19 @@ def scored_stops(spark, data_dir):
     return spark.read.parquet(out)
 
 
+def flag_audit_model(spark, data_dir):
+    """Flag groups of held-out arrests whose mean model score falls below their city's history.
+
+    The history takes the scores of all arrested stops, those the model learned from included.
+    """
+    arrests = scored_stops(spark, data_dir).filter("arrested")
+    return flagging.flag_audit(inputs.test_part(arrests), flagging.suspicion_history(arrests, CFG), CFG)
+
+
 def search_aware_classifier(spark, data_dir):
     """First predictive variant: nine features with search and folded reasons; scores of test rows."""
     enr = fold_reasons(inputs.enriched(spark, data_dir, CFG), CFG).filter(F.col("arrested").isNotNull())
-    rows = encode.code_by_sorted_position(enr, "reason_cat", "reason_enc")
-    rows = encode.code_by_sorted_position(rows, "city", "city_enc")
-    rows = encode.code_by_sorted_position(rows, "day_of_week", "dow_enc")
+    rows = encode.code_columns(enr, {"reason_cat": "reason_enc", "city": "city_enc", "day_of_week": "dow_enc"})
     rows = rows.select(
         "stop_id", F.col("subject_age").cast("double").alias("subject_age"), "reason_enc", "city_enc",
         F.col("search_conducted").cast("double").alias("search_conducted"),
@@ -392,7 +418,7 @@ def search_aware_classifier(spark, data_dir):
         F.col("month").cast("double").alias("month"), "dow_enc", "violent_crime_rate",
         F.when(F.col("arrested"), 1).otherwise(0).alias("label"))
     path = work_path(spark, "search_aware_rows", data_dir, repr(CFG))
-    encode.split_parts(rows, CFG).write.mode("overwrite").parquet(path)
+    encode.split_parts(stored(rows, fresh_path(spark, "coded_rows")), CFG).write.mode("overwrite").parquet(path)
     rows = spark.read.parquet(path)
     train = encode.with_class_weights(inputs.train_part(rows))
     model_path = work_path(spark, "search_aware_model", data_dir, repr(CFG), input_state(spark, data_dir))
