@@ -106,6 +106,26 @@ def test_model_adds_spans_and_keeps_checked_ones(spark, data_root):
     assert fit_span_model(docs.limit(0)) == SpanModel(None, {})
 
 
+#: Made-up ordinary addresses and numbers, with dates and a card number that fails its check.
+ORDINARY = "mail jo{0}@mail.example.org or call +1 (2{0}) 555-01{0}, card 4111 1111 1111 1111 not 4111 1111 1111 1112, at 2024-01-{0} 10:30 from 10.0.0.{0}"
+#: Made-up texts with what is to be found in each beyond the ordinary patterns.
+UNUSUAL = {"ask (017) 555-7713 today": ["(017) 555-7713"], "or 212 555 0142 312 555 0143.": ["212 555 0142", "312 555 0143"], "Tel.: 49 30 12345678!": ["49 30 12345678"],
+           "jo (at) example (dot) org. Then": ["jo (at) example (dot) org"], "to jo[at]example.org. Then": ["jo[at]example.org"], "pay 4111.1111.1111.1111 now": ["4111.1111.1111.1111"],
+           "on 2024-01-02 10:30, 01.02.2024 11 and 1990 1991 1992": [], "rows 120 130 140 150 and 01 02 03 04 05 06 07": [], "J. (1998) 123 456-460": []}
+
+
+@pytest.mark.parametrize("source", ["ordinary", "all pass", "documents"])
+def test_model_finds_unusual_forms(spark, data_root, source):
+    if source == "documents":
+        docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    else:
+        text = ORDINARY if source == "ordinary" else "mail jo{0}@mail.example.org, card 4111111111111111, call +1 (2{0}) 555-01{0}"
+        docs = spark.createDataFrame([(i, text.format(i % 20 + 10)) for i in range(200)], "doc_id bigint, text string")
+    texts = list(UNUSUAL)
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), fit_span_model(docs)).collect()
+    assert {texts[r["doc_id"]]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]] for r in found} == UNUSUAL
+
+
 def test_redacted_text(spark):
     docs = spark.createDataFrame([(1, "é a@b.cd and 1.2.3.4!"), (2, "clean")], "doc_id bigint, text string")
     joined = docs.join(find_personal_data(docs, SpanModel(None, {})), "doc_id").select("doc_id", redact(F.col("text"), F.col("spans")).alias("text"))
