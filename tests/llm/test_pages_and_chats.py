@@ -126,6 +126,13 @@ def test_model_finds_unusual_forms(spark, data_root, source):
     assert {texts[r["doc_id"]]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]] for r in found} == UNUSUAL
 
 
+def test_dropped_span_displaces_no_other(spark):
+    row = "212.555.4111.1111.1131.312.555.0143"  # made up: a card number that overlaps the phone numbers at both ends
+    docs = spark.createDataFrame([(1, row)], "doc_id bigint, text string")
+    spans = find_personal_data(docs, SpanModel(None, {"card": 0.0, "phone": 0.0})).first()["spans"]
+    assert [(s["kind"], row[s["start"]:s["end"]]) for s in spans] == [("phone", "212.555.4111"), ("phone", "312.555.0143")]
+
+
 def test_redacted_text(spark):
     docs = spark.createDataFrame([(1, "é a@b.cd and 1.2.3.4!"), (2, "clean")], "doc_id bigint, text string")
     joined = docs.join(find_personal_data(docs, SpanModel(None, {})), "doc_id").select("doc_id", redact(F.col("text"), F.col("spans")).alias("text"))
