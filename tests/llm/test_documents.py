@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -163,10 +164,13 @@ def test_token_ids_equal_the_whole_text(documents, name):
         assert r["ids"] == ids and r["decoded"] == whole.decode(ids, skip_special_tokens=False)
 
 
-def test_fragments_end_at_certain_cuts():
+def test_texts_are_cut_where_no_token_joins_two_bytes():
     coder = FragmentCoder(queries.vocabulary())
-    assert coder.cuts and list(map(len, coder.code([b"one two\n two  ", b"", b"one, two.)"]))) == [3, 0, 4]
+    assert coder.code(pa.array(["one two\n two  ", None, "", "one, two.)"])).value_lengths().to_pylist() == [3, 0, 0, 4]
     assert set(coder.known) == {b"one", b" two", b"\n two", b"  ", b",", b".)"}
+    parts = FragmentCoder(queries.vocabulary())
+    parts.code(pa.array([" xqzj"]))  # no token holds qz or zj
+    assert set(parts.parts) == {"xq", "z"}
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -174,8 +178,8 @@ def test_marks_beside_words_have_the_ids_of_the_whole_text(name):
     texts = ["it's, don't. I'd; we'LL: U.S.A. a.b,c", "x...,y,,z .a ,b", "e\u0301, E\u0301. n=\u0338, a.\u0301b", "end<|endoftext|>, <|endoftext|>. a<|endoftext|>?!b", ", . a,\n.b", "漢,字. 12,5.3 ab12,c", "a,\u00a0b.\u2003c,\x1c.d"]
     vocabulary = queries.vocabulary(name)
     whole, coder = Tokenizer.from_str(vocabulary), FragmentCoder(vocabulary)
-    for text, ids in zip(texts, coder.code([x.encode() for x in texts])):
-        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids, text
+    for text, ids in zip(texts, coder.code(pa.array(texts)).to_pylist()):
+        assert ids == whole.encode(text, add_special_tokens=False).ids, text
 
 
 def plain_hits(text, items, size=10):
