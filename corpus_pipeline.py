@@ -42,7 +42,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document."""
-    return code_texts(docs.select("doc_id", "lang", "source", "text"), vocabulary()).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
+    return code_texts(docs.select("doc_id", "lang", "source", "text"), vocabulary(), decode=False).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
 
 
 STAGES = [
