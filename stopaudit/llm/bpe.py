@@ -170,7 +170,8 @@ class FragmentCoder:
 
 
 @lru_cache(maxsize=1)
-def _coder(vocabulary: str) -> FragmentCoder:
+def shared_coder(vocabulary: str) -> FragmentCoder:
+    """The coder that all tasks of a Python process use, so that they share what it remembers."""
     return FragmentCoder(vocabulary)
 
 
@@ -187,7 +188,7 @@ def code_texts(docs: DataFrame, vocabulary: str, decode: bool = True) -> DataFra
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>" if decode else "struct<ids: array<int>>")
     def coded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _coder(shared.value)
+        coder = shared_coder(shared.value)
         for part in pieces(texts):
             ids = coder.code(part)
             yield pa.StructArray.from_arrays([ids, coder.decode(ids)][:len(added)], added)

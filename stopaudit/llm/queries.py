@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopaudit.llm.bpe import code_texts
@@ -14,6 +14,7 @@ from stopaudit.llm.line_dedup import drop_common_lines
 from stopaudit.llm.personal_data import KINDS, find_personal_data, fit_span_model
 from stopaudit.llm.quality import fit_line_model, judge_quality
 from stopaudit.llm.simhash import near_duplicate_groups
+from stopaudit.llm.token_files import read_token_files, write_token_files
 from stopaudit.llm.warc import normalise_archives, read_archives, write_archives
 from stopaudit.session import fresh_path, table_path
 
@@ -62,6 +63,15 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids into binary files and read each back by its key; per document, its place, size and checksum."""
+    docs, end = _table(spark, data_dir, "documents"), 2
+    files = write_token_files(docs, vocabulary(), fresh_path(spark, "token_files"), end)
+    before = files.select("file", (F.sum("n_ids").over(Window.orderBy("first_key")) - F.col("n_ids")).alias("before"))  # one row a file
+    found = read_token_files(docs.select("doc_id"), files).join(before, "file")
+    return found.select(F.col("key").alias("doc_id"), (F.col("before") + F.col("start")).alias("start"), F.col("n_ids").alias("n_tokens"), F.crc32("payload").alias("ids_crc32"))
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that lie in 10-word passages of a benchmark, and the items they come from."""
     found = find_benchmark_text(_table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "benchmark"), size=10)
