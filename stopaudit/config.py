@@ -107,6 +107,8 @@ class AuditConfig:
     flag_std_multiplier: float = 0.5
     flag_min_arrests: int = 30
     late_days: int = 30
+    gap_draws: int = 2000
+    min_release_group: int = 10
     month_close_days: int = 60
     gbt: GbtParams = field(default_factory=GbtParams)
 

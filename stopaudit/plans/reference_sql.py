@@ -324,3 +324,42 @@ SELECT * FROM (SELECT DISTINCT *, CASE WHEN subject_age < 10 OR subject_age > 10
                                   WHEN recorded_at < CAST(stop_date AS TIMESTAMP) THEN 'recorded_before_stop' END AS reason FROM traffic_stops)
 WHERE reason IS NOT NULL
 """
+
+# Shifts: an officer's stops by hour, cut where more than eight hours lie between two.
+OFFICER_SHIFTS_SQL = """
+WITH s AS (SELECT DISTINCT stop_id, officer_id, date_diff('day', DATE '1970-01-01', stop_date) * 24 + CAST(hour AS INT) AS t, search_conducted, arrested
+           FROM traffic_stops WHERE officer_id IS NOT NULL AND hour BETWEEN 0 AND 23),
+b AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY officer_id ORDER BY t) <= 8 THEN 0 ELSE 1 END AS begins FROM s),
+k AS (SELECT *, sum(begins) OVER (PARTITION BY officer_id ORDER BY t) AS shift FROM b)
+SELECT officer_id, DATE '1970-01-01' + CAST(min(t) // 24 AS INT) AS start_date, min(t) % 24 AS start_hour, max(t) - min(t) AS hours, count(*) AS stops,
+       count(*) FILTER (WHERE search_conducted) AS searches, count(*) FILTER (WHERE arrested) AS arrests
+FROM k GROUP BY officer_id, shift
+"""
+
+# Rules of one or two codes and a further one, over all stops that cite them together.
+CODES_CITED_TOGETHER_SQL = r"""
+WITH c AS (SELECT DISTINCT stop_id, arrested, regexp_replace(part, '^\s+|\s+$', '', 'g') AS code
+           FROM (SELECT stop_id, arrested, unnest(string_split(violation, ';')) AS part FROM traffic_stops)),
+k AS (SELECT * FROM c WHERE regexp_matches(code, '^[A-Z]{2}-[0-9]+\.[0-9]+$')),
+one AS (SELECT code, count(*) AS n FROM k GROUP BY code),
+two AS (SELECT x.code || '; ' || y.code AS given, count(*) AS n FROM k x JOIN k y USING (stop_id) WHERE x.code < y.code GROUP BY 1),
+r AS (SELECT x.code AS given, z.code, count(*) AS stops, count(*) FILTER (WHERE x.arrested) AS arrests
+      FROM k x JOIN k z USING (stop_id) WHERE x.code <> z.code GROUP BY 1, 2
+      UNION ALL
+      SELECT x.code || '; ' || y.code, z.code, count(*), count(*) FILTER (WHERE x.arrested)
+      FROM k x JOIN k y USING (stop_id) JOIN k z USING (stop_id) WHERE x.code < y.code AND z.code NOT IN (x.code, y.code) GROUP BY 1, 2)
+SELECT given, r.code, stops, stops / g.n AS confidence, (stops / g.n) / (one.n / (SELECT count(DISTINCT stop_id) FROM k)) AS lift, arrests
+FROM r JOIN (SELECT code AS given, n FROM one UNION ALL SELECT * FROM two) g USING (given) JOIN one ON one.code = r.code WHERE stops >= 10
+"""
+
+# Stops released with all traits, without age, without sex too, without race too, or not at all.
+PUBLIC_RELEASE_SQL = _P + """
+, t AS (SELECT reason_for_stop AS r FROM p WHERE reason_for_stop IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 8),
+a AS (SELECT city, year, subject_race, subject_sex, CAST(floor(subject_age / 10) * 10 AS INT) AS age_band,
+             CASE WHEN reason_for_stop IN (SELECT r FROM t) THEN reason_for_stop ELSE 'Other' END AS reason_cat, search_conducted, arrested FROM p),
+a1 AS (SELECT *, count(*) OVER (PARTITION BY city, year, subject_race, subject_sex, age_band) AS n FROM a),
+a2 AS (SELECT * REPLACE (CAST(NULL AS INT) AS age_band, count(*) OVER (PARTITION BY city, year, subject_race, subject_sex) AS n) FROM a1 WHERE n < 10),
+a3 AS (SELECT * REPLACE (CAST(NULL AS TEXT) AS subject_sex, count(*) OVER (PARTITION BY city, year, subject_race) AS n) FROM a2 WHERE n < 10),
+a4 AS (SELECT * REPLACE (CAST(NULL AS TEXT) AS subject_race, count(*) OVER (PARTITION BY city, year) AS n) FROM a3 WHERE n < 10)
+SELECT * EXCLUDE (n) FROM (SELECT * FROM a1 UNION ALL SELECT * FROM a2 UNION ALL SELECT * FROM a3 UNION ALL SELECT * FROM a4) WHERE n >= 10
+"""
