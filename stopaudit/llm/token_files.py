@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopaudit.llm.bpe import shared_coder
-from stopaudit.llm.text import pieces, small_batches
+from stopaudit.llm.text import mixed, pieces, small_batches
 from stopaudit.session import stored
 
 FILES = "file string, first_key bigint, last_key bigint, n_docs bigint, n_ids bigint"
@@ -29,14 +29,6 @@ FOUND = "key bigint, file string, start bigint, n_ids bigint, payload binary"
 READ = 8 << 20
 
 
-def mixed(keys: np.ndarray, seed: int) -> np.ndarray:
-    """Scatter 64-bit numbers over all 64-bit numbers; different ones stay different."""
-    x = keys.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 class PerfectHash(NamedTuple):
     """Gives each of n different keys a place of its own from 0 to n-1.
 

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stopaudit.llm import queries
+from stopaudit.llm import decontaminate, queries
 from stopaudit.llm.bpe import FragmentCoder, code_texts
 from stopaudit.llm.components import connected_components
 from stopaudit.llm.decontaminate import find_benchmark_text
@@ -187,23 +187,35 @@ def plain_hits(text, items, size=10):
     words, hit, found = word.findall((text or "").translate(LOWER)), set(), set()
     for item, content in items:
         own = word.findall((content or "").translate(LOWER))
-        for w in ([own[i:i + size] for i in range(max(1, len(own) - size + 1))] if own else []):
-            for i in range(len(words) - len(w) + 1):
-                if words[i:i + len(w)] == w:
-                    hit |= set(range(i, i + len(w)))
-                    found.add(str(item))
+        n = min(size, len(own))
+        wanted = {tuple(own[i:i + n]) for i in range(len(own) - n + 1)} if own else set()
+        for i in range(len(words) - n + 1 if own else 0):
+            if tuple(words[i:i + n]) in wanted:
+                hit |= set(range(i, i + n))
+                found.add(str(item))
     return len(words), len(hit), tuple(sorted(found))
 
 
 ITEMS = [(1, "Shared line"), (10, "shared, LINE!"), (2, "the mat the cat sat on the mat the cat sat on the"), (3, None), (4, "?!"), (5, "漢字 かな\u0301"), (6, "on the mat the cat sat on the mat the cat sat"), (6, "Shared line")]
 
 
-@pytest.mark.parametrize("most", [1000, 1])
-def test_benchmark_text_equals_plain_version(spark, documents, most):
-    short = documents.filter("doc_id is null or doc_id <> 13")
-    found = find_benchmark_text(short, spark.createDataFrame(ITEMS, "item_id bigint, text string"), most=most)
+@pytest.mark.parametrize("bits", [None, 64])
+def test_benchmark_text_equals_plain_version(spark, documents, monkeypatch, bits):
+    """With a filter of 64 bits, nearly every run of words is looked up in vain."""
+    if bits:
+        monkeypatch.setattr(decontaminate, "LEAST_BITS", bits)
+        monkeypatch.setattr(decontaminate, "MOST_BITS", bits)
+    found = find_benchmark_text(documents, spark.createDataFrame(ITEMS, "item_id bigint, text string"))
     got = Counter((r["doc_id"], r["n_words"], r["n_hit"], tuple(r["items"])) for r in found.collect())
-    assert got == Counter((r["doc_id"], *plain_hits(r["text"], ITEMS)) for r in short.collect())
+    assert got == Counter((r["doc_id"], *plain_hits(r["text"], ITEMS)) for r in documents.collect())
+
+
+def test_large_benchmark(spark):
+    """150,000 windows of made-up items; one document has a passage of them, one a passage that is one word too short."""
+    items = spark.range(1500).selectExpr("id AS item_id", "array_join(transform(sequence(0, 108), i -> concat('w', id * 109 + i)), ' ') AS text")
+    docs = [(i, " ".join(f"w{n}" for n in range(start, start + size))) for i, (start, size) in enumerate([(1090 + 20, 10), (1090 + 50, 9), (1090 + 105, 8), (2180 - 12, 24)])]
+    got = find_benchmark_text(spark.createDataFrame(docs, "doc_id bigint, text string"), items).collect()
+    assert {r["doc_id"]: (r["n_hit"], r["items"]) for r in got} == {0: (10, ["10"]), 1: (0, []), 2: (0, []), 3: (24, ["19", "20"])}
 
 
 def test_benchmark_spans_are_cut_out(spark):
@@ -218,6 +230,6 @@ def test_further_columns_and_empty_tables(spark, clashing):
     for docs in (clashing, clashing.limit(0)):
         n = docs.count()
         for found in (drop_common_lines(docs, 2), near_duplicate_groups(docs), judge_quality(docs, fit_line_model(docs, labels)), code_texts(docs, queries.vocabulary()),
-                      identify_language(docs, fit_language_model(docs)), find_benchmark_text(docs, items), find_benchmark_text(docs, items, most=1), find_benchmark_text(docs, items.limit(0))):
+                      identify_language(docs, fit_language_model(docs)), find_benchmark_text(docs, items), find_benchmark_text(docs, items.limit(0))):
             assert len(found.collect()) == n
         assert drop_near_duplicates(docs).columns == docs.columns
