@@ -38,18 +38,17 @@ def fold_events(events: DataFrame) -> DataFrame:
     ``events`` has conv_id, message (any sortable value that tells and orders a conversation's messages), seq (sortable),
     kind, role and text. In order of seq, ``delta`` appends its text, ``edit`` replaces all text so far, and
     ``regenerate`` discards it and begins anew with its own text. The role is that of the last event which
-    has one. Null texts are empty; events of other kinds change nothing; repeated events count each time.
+    has one. Null texts are empty; events of other kinds change nothing; repeated events count each time;
+    events with equal seq follow by kind, role and text.
 
     Each message is folded by itself, so that a very long conversation is spread over many tasks.
     """
     event = F.struct("seq", "kind", "role", F.coalesce("text", F.lit("")).alias("text"))
     folded = (events.filter("kind in ('delta', 'edit', 'regenerate')").groupBy("conv_id", "message")
               .agg(F.sort_array(F.collect_list(event)).alias("log")))
-    resets = F.filter("log", lambda e: e["kind"] != "delta")
     roles = F.filter("log", lambda e: e["role"].isNotNull())
-    last = F.element_at(F.when(F.size(resets) > 0, resets), -1)
-    first = F.when(last.isNull(), 1).otherwise(F.array_position("log", last).cast("int"))
-    live = F.slice("log", first, F.size("log"))
+    resets = F.transform("log", lambda e, i: F.when(e["kind"] != "delta", i + 1).otherwise(1))
+    live = F.slice("log", F.array_max(resets), F.size("log"))
     return folded.select("conv_id", "message", F.element_at(F.when(F.size(roles) > 0, roles), -1)["role"].alias("role"),
                          F.array_join(F.transform(live, lambda e: e["text"]), "").alias("text"))
 

@@ -75,13 +75,16 @@ def fit_language_model(labelled: DataFrame, params: LanguageParams = LanguagePar
 
     rows = labelled.filter("lang is not null and text is not null").select("text", "lang", F.xxhash64("text").alias("pick"))
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    nothing = LanguageModel(params, [], np.zeros(0, np.int64), np.zeros((0, 0), np.float32), np.zeros((0, 0), np.float32))
     if not counts:
-        return LanguageModel(params, [], np.zeros(0, np.int64), np.zeros((0, 0), np.float32), np.zeros((0, 0), np.float32))
+        return nothing
     share = params.max_train // len(counts)
     keep = F.lit(False)
     for lang, n in counts.items():
         keep |= (F.col("lang") == lang) & (F.pmod("pick", F.lit(1 << 30)) < int((1 << 30) * min(1.0, share / n)))
     taken = rows.filter(keep).select("lang", "pick", bitmaps("text").alias("bits")).filter("bits is not null").collect()
+    if not taken:
+        return nothing
     taken.sort(key=lambda r: (r["pick"], r["lang"], r["bits"]))
     languages = sorted({r["lang"] for r in taken})
     seen = np.unpackbits(np.array([np.frombuffer(r["bits"], np.uint8) for r in taken]).reshape(len(taken), -1), axis=1).astype(np.bool_)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ class QualityParams:
     min_content: float = 0.5
     max_train: int = 2000
     max_train_lines: int = 60
+    common_docs: int = 10
     rounds: int = 100
 
 
@@ -123,25 +125,27 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis=axis)) + top.squeeze(axis)
 
 
-def train_lines(documents: list[list[list[int]]], labels: list[int], rounds: int) -> LineModel:
-    """Fit the chain by gradient ascent on the likelihood, each line labelled as its document.
+def train_lines(documents: list[list[list[int]]], labels: list[list[int]], rounds: int) -> LineModel:
+    """Fit the chain by gradient ascent on the likelihood.
 
-    ``documents`` holds the features of each line; all documents advance line by line together.
+    ``documents`` holds the features of each line and ``labels`` its label; all documents advance line by line together.
     """
     size, longest = len(documents), max(map(len, documents))
     lengths = np.array(list(map(len, documents)))
     lines = np.full((longest, size, len(STEPS) + 2), N_FEATURES)  # the last weight stays 0 and fills up the rows
+    y = np.zeros((longest, size), np.int64)
     for d, document in enumerate(documents):
+        y[:len(document), d] = labels[d]
         for t, line in enumerate(document):
             lines[t, d, :len(line)] = line
 
     def summed(weights: np.ndarray) -> np.ndarray:
         return np.bincount(lines.ravel(), np.repeat(weights.ravel(), lines.shape[2]), N_FEATURES + 1)[:N_FEATURES]
 
-    y, here = np.array(labels), np.arange(longest)[:, None] < lengths
+    here = np.arange(longest)[:, None] < lengths
     emit, move = np.zeros(N_FEATURES), np.zeros((2, 2))
-    first, second, goal_emit = np.zeros(N_FEATURES + 4), np.zeros(N_FEATURES + 4), summed(np.broadcast_to(y, (longest, size)) * here)
-    goal_move = np.diag([((lengths - 1) * (y == 0)).sum(), ((lengths - 1) * (y == 1)).sum()]).astype(float)
+    first, second, goal_emit = np.zeros(N_FEATURES + 4), np.zeros(N_FEATURES + 4), summed(y.astype(float))
+    goal_move = np.bincount((2 * y[:-1] + y[1:])[here[1:]], minlength=4).reshape(2, 2).astype(float)
     for step in range(1, rounds + 1):
         gain = np.stack([np.zeros((longest, size)), np.append(emit, 0)[lines].sum(axis=2)], axis=2)
         ahead, behind = [gain[0]], [np.zeros((size, 2))]
@@ -166,26 +170,41 @@ def train_lines(documents: list[list[list[int]]], labels: list[int], rounds: int
 def fit_line_model(docs: DataFrame, labels: DataFrame, params: QualityParams = QualityParams()) -> LineModel:
     """Learn the line labeller from documents (doc_id, text) with a ``quality`` of 0 or 1 in ``labels``.
 
-    About ``max_train`` labelled documents are gathered, picked by a hash of doc_id, those over
-    ``max_train_lines`` left out; only line features leave the tasks. With one kind of label or none,
+    A line is content if its document is good and fewer than ``common_docs`` of all documents have that line; menus and notices that
+    many share are boilerplate in good documents too. About ``max_train`` labelled documents are gathered, picked by a hash of
+    doc_id, those over ``max_train_lines`` left out; only line features and hashes leave the tasks. With one kind of line or none,
     the model marks every line as content.
     """
     known = labels.filter("quality in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("id"), "quality").distinct()
     share = min(1.0, params.max_train / max(1, known.count()))
     picked = known.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    line = pa.struct([("steps", pa.list_(pa.int32())), ("key", pa.int64())])
 
-    @F.arrow_udf("array<array<int>>")
+    def keys(lines: list[bytes]) -> np.ndarray:
+        return np.array([xxhash.xxh3_64_intdigest(x.strip(WHITE)) for x in lines], np.uint64).view(np.int64)
+
+    @F.arrow_udf("array<struct<steps: array<int>, key: bigint>>")
     def features(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in pieces(texts):
-            found = [list(map(line_features, *document_lines(x))) for x in utf8(part)]
-            yield pa.array([x if 0 < len(x) <= params.max_train_lines else None for x in found], pa.list_(pa.list_(pa.int32())))
+            found = [document_lines(x) for x in utf8(part)]
+            yield pa.array([[{"steps": line_features(*x), "key": k} for *x, k in zip(lines, again, keys(lines).tolist())] if 0 < len(lines) <= params.max_train_lines else None
+                            for lines, again in found], pa.list_(line))
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("id"))
             .select("doc_id", "quality", features("text").alias("lines")).filter("lines is not null").collect())
-    if len({r["quality"] for r in rows}) < 2:
+    wanted = docs.sparkSession.sparkContext.broadcast(np.unique(np.array([x["key"] for r in rows if r["quality"] for x in r["lines"]], np.int64)))
+
+    @F.arrow_udf("array<bigint>")
+    def met(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in pieces(texts):
+            yield pa.array([np.intersect1d(keys(document_lines(x)[0]), wanted.value) for x in utf8(part)], pa.list_(pa.int64()))
+
+    common = {r["key"] for r in docs.select(F.explode(met("text")).alias("key")).groupBy("key").count().filter(F.col("count") >= params.common_docs).collect()}
+    rows.sort(key=lambda r: (r["doc_id"], r["quality"], [x["key"] for x in r["lines"]]))
+    told = [[int(r["quality"] == 1 and x["key"] not in common) for x in r["lines"]] for r in rows]
+    if len({x for y in told for x in y}) < 2:
         return LineModel(np.ones(N_FEATURES), np.zeros((2, 2)))
-    rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["lines"]))
-    return train_lines([r["lines"] for r in rows], [int(r["quality"]) for r in rows], params.rounds)
+    return train_lines([[x["steps"] for x in r["lines"]] for r in rows], told, params.rounds)
 
 
 def judge_quality(docs: DataFrame, model: LineModel, params: QualityParams = QualityParams()) -> DataFrame:

@@ -11,7 +11,7 @@ from stopaudit.llm.bpe import code_texts
 from stopaudit.llm.decontaminate import find_benchmark_text
 from stopaudit.llm.language import fit_language_model, identify_language
 from stopaudit.llm.line_dedup import drop_common_lines
-from stopaudit.llm.personal_data import KINDS, find_personal_data, fit_span_model
+from stopaudit.llm.personal_data import CHECKED, find_personal_data, fit_span_model
 from stopaudit.llm.quality import fit_line_model, judge_quality
 from stopaudit.llm.simhash import near_duplicate_groups
 from stopaudit.llm.token_files import read_token_files, write_token_files
@@ -91,7 +91,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def number(kind):
         return F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))).cast("bigint").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(number, KINDS), F.sha2(listed(sure), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    return found.select("doc_id", *map(number, CHECKED), F.sha2(listed(sure), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 10
 
     Pages with the same payload of at least ``least_bytes`` bytes are stored once: the one with the largest
     page_id is a response, the others are revisits of it, with their HTTP head but no body. Null html is an
-    empty payload; a null url has no target line; line breaks in a url are percent-encoded. ``date`` is the
+    empty payload; a null page_id has no record id, a null url no target line; line breaks in a url are percent-encoded. ``date`` is the
     capture time of all records. Each file is one gzip stream, as many crawlers write them. No rows give no records.
 
     Digests are counted before their shuffle. Those of copies are written to the shared folder, and Spark splits
@@ -133,7 +133,7 @@ def read_record(raw: bytes) -> dict:
     size = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
     revisit = fields["warc-type"] == "revisit"
     digest = fields["warc-payload-digest"].removeprefix("sha1:") if revisit else hashlib.sha1(payload).hexdigest()
-    return {"record_id": fields["warc-record-id"], "kind": fields["warc-type"], "refers_to": fields.get("warc-refers-to"), "target": fields.get("warc-target-uri"),
+    return {"record_id": fields.get("warc-record-id"), "kind": fields["warc-type"], "refers_to": fields.get("warc-refers-to"), "target": fields.get("warc-target-uri"),
             "payload_bytes": size if revisit else len(payload), "payload_digest": digest, "payload": None if revisit else payload}
 
 

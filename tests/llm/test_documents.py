@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from stopaudit.llm.components import connected_components
 from stopaudit.llm.decontaminate import find_benchmark_text
 from stopaudit.llm.language import LanguageParams, fit_language_model, identify_language
 from stopaudit.llm.line_dedup import drop_common_lines
-from stopaudit.llm.quality import N_FEATURES, LineModel, fit_line_model, judge_quality, train_lines
+from stopaudit.llm.quality import N_FEATURES, LineModel, content_share, document_lines, fit_line_model, judge_quality, line_features, train_lines
 from stopaudit.llm.simhash import drop_near_duplicates, near_duplicate_groups
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -126,7 +127,7 @@ def test_quality_measures_equal_plain_version(spark, documents, data_root):
 def test_line_labels_follow_their_neighbours():
     """Feature 0 marks content and 1 boilerplate; a line with neither takes the label around it."""
     documents, labels = [[[0], [0], [2], [0]], [[1], [2], [1], [1]]] * 20, [1, 0] * 20
-    model = train_lines(documents, labels, 100)
+    model = train_lines(documents, [[y] * len(x) for x, y in zip(documents, labels)], 100)
     assert model.emit[0] > 0.5 > -0.5 > model.emit[1] and model.move[0, 0] > model.move[0, 1] and model.move[1, 1] > model.move[1, 0]
 
 
@@ -233,3 +234,29 @@ def test_further_columns_and_empty_tables(spark, clashing):
                       identify_language(docs, fit_language_model(docs)), find_benchmark_text(docs, items), find_benchmark_text(docs, items.limit(0))):
             assert len(found.collect()) == n
         assert drop_near_duplicates(docs).columns == docs.columns
+
+
+def test_share_is_that_of_the_best_of_all_label_sequences():
+    draw = np.random.default_rng(4)
+    text = b"Menu\nHome | About | Contact\nThis is a long line of ordinary prose, with a full stop.\n!!! BUY\nMenu\nAnd one more line of prose."
+    lines, again = document_lines(text)
+    for _ in range(30):
+        model = LineModel(draw.normal(size=N_FEATURES), draw.normal(size=(2, 2)))
+        gains = [sum(model.emit[f] for f in line_features(*x)) for x in zip(lines, again)]
+        best = max(product((0, 1), repeat=len(lines)), key=lambda y: sum(g for g, c in zip(gains, y) if c) + sum(model.move[a][b] for a, b in zip(y, y[1:])))
+        assert content_share(text, model) == pytest.approx(sum(len(x) for x, c in zip(lines, best) if c) / sum(map(len, lines)))
+
+
+def test_shared_menus_in_good_documents_are_boilerplate(spark):
+    """Made-up pages: the same menu stands over different prose; both kinds of page are labelled good."""
+    menu = "\n".join(f"{x} | {x} | Home" for x in ("News", "Shop", "Help", "Jobs", "Mail"))
+    prose = ["\n".join(f"Line {i} of page {n} tells a story in words that no other page has, and ends here." for i in range(3)) for n in range(60)]
+    docs = spark.createDataFrame([(n, f"{menu}\n{x}" if n % 2 else x) for n, x in enumerate(prose)], "doc_id int, text string")
+    model = fit_line_model(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    new = "\n".join(f"{x} | {x} | Home" for x in ("Maps", "Blog", "Team", "Work", "Text")) + "\nOne more line that tells a story in words that no other page has, and ends here."
+    assert 0.3 < content_share(new.encode(), model) < 0.7 and content_share(prose[0].encode(), model) == 1
+
+
+def test_texts_without_letters_teach_no_language(spark):
+    docs = spark.createDataFrame([(1, "123", "en"), (2, "?!", "de")], "doc_id int, text string, lang string")
+    assert {r["lang_pred"] for r in identify_language(docs, fit_language_model(docs)).collect()} == {"und"}

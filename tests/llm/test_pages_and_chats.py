@@ -6,10 +6,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from stopaudit.llm.chat import fold_events, formatted, learned_text, read_turns, render_conversations
-from stopaudit.llm.personal_data import KINDS, SpanModel, find_personal_data, fit_span_model, redact
+from stopaudit.llm.personal_data import SpanModel, _apart, _free_of_base, find_personal_data, fit_span_model, labelled_spots, redact
 from stopaudit.llm.url_filter import Rule, canonical_url, filter_urls
 from stopaudit.llm.warc import normalise_archive, normalise_archives, read_archives, write_archives
 
@@ -96,47 +97,62 @@ def test_checked_spans_equal_plain_version(spark, data_root):
     assert got == want
 
 
-def test_model_adds_spans_and_keeps_checked_ones(spark, data_root):
+@pytest.fixture(scope="module")
+def span_model(spark, data_root):
+    return fit_span_model(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text"))
+
+
+def test_model_adds_secrets_and_keeps_checked_spans(spark, data_root, span_model):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
-    found = find_personal_data(docs, fit_span_model(docs)).collect()
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
-    assert all(sorted(tuple(s)[:4] for s in r["spans"] if s["base"]) == plain_spans(texts[r["doc_id"]]) for r in found)
-    spans = [s for r in found for s in r["spans"]]
-    assert sum(not s["base"] for s in spans) < 0.2 * len(spans)
+    added = []
+    for r in find_personal_data(docs, span_model).collect():
+        text = texts[r["doc_id"]]
+        assert sorted(tuple(s)[:4] for s in r["spans"] if s["base"]) == plain_spans(text)
+        added += [text[max(0, s["start"] - 9):s["start"]].lower() for s in r["spans"] if not s["base"]]
+    assert len(added) > 5 and set(added) == {'token = "'}
     assert fit_span_model(docs.limit(0)) == SpanModel(None, {})
 
 
-#: Made-up ordinary addresses and numbers, with dates and a card number that fails its check.
-ORDINARY = "mail jo{0}@mail.example.org or call +1 (2{0}) 555-01{0}, card 4111 1111 1111 1111 not 4111 1111 1111 1112, at 2024-01-{0} 10:30 from 10.0.0.{0}"
+def test_trees_tell_personal_data_from_lookalikes(spark, data_root, span_model):
+    """On documents that were not read to train: without the trees, taking all candidates or none is much worse."""
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text").filter("doc_id % 97 = 5")
+    scored = span_model.trees.transform(labelled_spots(docs)).select("kind", "label", vector_to_array("probability")[1].alias("p")).collect()
+    for kind in ("email", "card", "phone", "secret"):
+        spots = [(r["label"], r["p"] >= span_model.thresholds[kind]) for r in scored if r["kind"] == kind]
+        found, taken, good = sum(x and y for x, y in spots), sum(y for _, y in spots), sum(x for x, _ in spots)
+        assert found > 0.9 * taken and found > 0.7 * good and good < 0.8 * len(spots), kind
+
+
 #: Made-up texts with what is to be found in each beyond the ordinary patterns.
 UNUSUAL = {"ask (017) 555-7713 today": ["(017) 555-7713"], "or 212 555 0142 312 555 0143.": ["212 555 0142", "312 555 0143"], "Tel.: 49 30 12345678!": ["49 30 12345678"],
            "jo (at) example (dot) org. Then": ["jo (at) example (dot) org"], "to jo[at]example.org. Then": ["jo[at]example.org"], "pay 4111.1111.1111.1111 now": ["4111.1111.1111.1111"],
            "on 2024-01-02 10:30, 01.02.2024 11 and 1990 1991 1992": [], "rows 120 130 140 150 and 01 02 03 04 05 06 07": [], "J. (1998) 123 456-460": []}
 
 
-@pytest.mark.parametrize("source", ["ordinary", "all pass", "documents"])
-def test_model_finds_unusual_forms(spark, data_root, source):
-    if source == "documents":
-        docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
-    else:
-        text = ORDINARY if source == "ordinary" else "mail jo{0}@mail.example.org, card 4111111111111111, call +1 (2{0}) 555-01{0}"
-        docs = spark.createDataFrame([(i, text.format(i % 20 + 10)) for i in range(200)], "doc_id bigint, text string")
+def test_model_finds_unusual_forms(spark, span_model):
     texts = list(UNUSUAL)
-    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), fit_span_model(docs)).collect()
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), span_model).collect()
     assert {texts[r["doc_id"]]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]] for r in found} == UNUSUAL
 
 
 def test_dropped_span_displaces_no_other(spark):
-    row = "212.555.4111.1111.1131.312.555.0143"  # made up: a card number that overlaps the phone numbers at both ends
-    docs = spark.createDataFrame([(1, row)], "doc_id bigint, text string")
-    spans = find_personal_data(docs, SpanModel(None, {"card": 0.0, "phone": 0.0})).first()["spans"]
-    assert [(s["kind"], row[s["start"]:s["end"]]) for s in spans] == [("phone", "212.555.4111"), ("phone", "312.555.0143")]
+    """Of added spans, one that overlaps an earlier one goes and displaces none itself; a checked one displaces all that it meets."""
+    rows = [(1, 1, 0, 4, "phone", 12, False), (1, 1, 8, 3, "card", 27, False), (1, 1, 23, 4, "phone", 35, False), (1, 1, 40, 4, "phone", 52, False), (1, 1, 50, 2, "ip", 60, True)]
+    spots = spark.createDataFrame(rows, "id int, version int, start int, order int, kind string, end int, base boolean")
+    assert sorted((r["span"]["start"], r["span"]["end"]) for r in _apart(_free_of_base(spots)).collect()) == [(0, 12), (23, 35)]
+
+
+def test_long_row_of_numbers(spark):
+    """Made-up addresses; the time must not grow with the square of their number."""
+    text = " ".join(f"10.{i % 250}.{i // 250}.7" for i in range(20_000))
+    assert len(find_personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), SpanModel(None, {})).first()["spans"]) == 20_000
 
 
 def test_redacted_text(spark):
     docs = spark.createDataFrame([(1, "é a@b.cd and 1.2.3.4!"), (2, "clean")], "doc_id bigint, text string")
     joined = docs.join(find_personal_data(docs, SpanModel(None, {})), "doc_id").select("doc_id", redact(F.col("text"), F.col("spans")).alias("text"))
-    assert {r["doc_id"]: r["text"] for r in joined.collect()} == {1: "é <email> and <ip>!", 2: "clean"} and len(KINDS) == 4
+    assert {r["doc_id"]: r["text"] for r in joined.collect()} == {1: "é <email> and <ip>!", 2: "clean"}
 
 
 def test_archives_read_back(spark, scratch):
@@ -168,3 +184,17 @@ def test_archive_of_one_or_many_members(scratch):
         f.write(gzip.compress(record * 300)[:-20])
     with pytest.raises(EOFError):
         normalise_archive(f"{scratch}/cut.gz", f"{scratch}/cut.out.gz")
+
+
+def test_repeated_edits_count_once(spark):
+    """A made-up log whose edit was delivered twice."""
+    events = [(1, 1, 0, "delta", "user", "old"), (1, 1, 1, "edit", "user", "new"), (1, 1, 1, "edit", "user", "new"), (1, 1, 2, "delta", None, "er")]
+    assert [r["text"] for r in fold_events(spark.createDataFrame(events, "conv_id int, message int, seq int, kind string, role string, text string")).collect()] == ["newer"]
+
+
+def test_pages_without_id_and_without_pages(spark, scratch):
+    pages = spark.createDataFrame([(None, None, "x"), (1, "http://a.b", None)], "page_id bigint, url string, html string")
+    for name, rows in (("some", pages), ("none", pages.limit(0))):
+        write_archives(rows, f"{scratch}/{name}", "2024-01-01T00:00:00Z")
+        read = read_archives(normalise_archives(spark, f"{scratch}/{name}", f"{scratch}/{name}-new")).collect()
+        assert sorted((r["record_id"] or "", r["payload_bytes"]) for r in read) == ([("", 1), ("<urn:page:1>", 0)] if name == "some" else [])
