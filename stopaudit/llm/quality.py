@@ -196,8 +196,10 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, params: QualityParams = Q
 
     @F.arrow_udf("array<bigint>")
     def met(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = wanted.value
         for part in pieces(texts):
-            yield pa.array([np.intersect1d(keys(document_lines(x)[0]), wanted.value) for x in utf8(part)], pa.list_(pa.int64()))
+            found = [np.unique(keys(list(set(x.split(b"\n"))))) for x in utf8(part)]
+            yield pa.array([x[known[np.searchsorted(known, x).clip(max=len(known) - 1)] == x] if len(known) else [] for x in found], pa.list_(pa.int64()))
 
     common = {r["key"] for r in docs.select(F.explode(met("text")).alias("key")).groupBy("key").count().filter(F.col("count") >= params.common_docs).collect()}
     rows.sort(key=lambda r: (r["doc_id"], r["quality"], [x["key"] for x in r["lines"]]))
