@@ -111,6 +111,7 @@ class AuditConfig:
     min_release_group: int = 10
     month_close_days: int = 60
     gbt: GbtParams = field(default_factory=GbtParams)
+    search_gbt: GbtParams = field(default_factory=lambda: GbtParams(max_depth=6))
 
 
 DEFAULT_CONFIG = AuditConfig()

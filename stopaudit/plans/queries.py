@@ -10,7 +10,7 @@ from stopaudit.functions.labels import column_label, predictor_label
 from stopaudit.operators import classifier as clf
 from stopaudit.operators import encode, flagging, logit, metrics, peers, quality, rates
 from stopaudit.operators.importance import permutation_importance as perm_importance
-from stopaudit.operators.prepare import (cities_without_crime, exclude_reason as drop_reason,
+from stopaudit.operators.prepare import (cities_without_crime, enrich_stops, exclude_reason as drop_reason,
                                          fold_reasons, top_reason_values)
 from stopaudit.plans import inputs
 from stopaudit.session import fresh_path, input_state, stored, table_path, work_path, write_table
@@ -29,19 +29,21 @@ def prepared_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.prepared(spark, data_dir, CFG)
 
 
+def _enriched_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The enriched stops and the stop cities without crime rows, both stored in a new folder; the list is made from the stored stops."""
+    out, crime = fresh_path(spark, "enriched_stops"), inputs.crime(spark, data_dir)
+    base = inputs.prepared(spark, data_dir, CFG, ("city", "year", "subject_race", "arrested"))
+    stops = stored(enrich_stops(base, crime).select(
+        "stop_id", "city", "year", "subject_race", "arrested", "violent_crime_rate", "property_crime_rate"), f"{out}/stops")
+    return stops, stored(cities_without_crime(stops, crime), f"{out}/cities_without_crime")
+
+
 def enriched_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared stops with city-year crime rates (gaps filled with the city mean), stored as a table.
 
     Also stores the list of stop cities that have no crime rows beside it.
     """
-    base = inputs.prepared(spark, data_dir, CFG)
-    crime = inputs.crime(spark, data_dir)
-    out = work_path(spark, "enriched_stops", data_dir)
-    cities_without_crime(base, crime).write.mode("overwrite").parquet(f"{out}/cities_without_crime")
-    table = inputs.enriched(spark, data_dir, CFG).select(
-        "stop_id", "city", "year", "subject_race", "arrested", "violent_crime_rate", "property_crime_rate")
-    table.write.mode("overwrite").parquet(f"{out}/stops")
-    return spark.read.parquet(f"{out}/stops")
+    return _enriched_tables(spark, data_dir)[0]
 
 
 def enrich_stops_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +67,7 @@ def stop_records_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_cities_without_crime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities of prepared stops without any crime row, with their stops, as stored beside the enriched stops."""
-    enriched_stops(spark, data_dir)
-    return spark.read.parquet(f"{work_path(spark, 'enriched_stops', data_dir)}/cities_without_crime")
+    return _enriched_tables(spark, data_dir)[1]
 
 
 def stops_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,22 +173,25 @@ def sheet_city_year_counts(spark, data_dir):
     return sheets.sheet_city_year_counts(inputs.cells(spark, data_dir), CFG.city_order).orderBy("city", "year")
 
 
+def _ingested_sheets(spark, data_dir):
+    """The crime table as CSV and the rejected files, both stored in a new folder."""
+    cells, out = inputs.cells(spark, data_dir), fresh_path(spark, "crime_sheet_ingest")
+    rejected = stored(sheets.rejected_files(cells), f"{out}/rejected_files")
+    write_crime_csv(sheets.ingest_sheets(cells, CFG.city_order), f"{out}/crime_csv")
+    return read_crime_csv(spark, f"{out}/crime_csv"), rejected
+
+
 def crime_sheet_ingest(spark, data_dir):
     """Clean city-year crime table from the spreadsheets, written as headed CSV and read back.
 
     Files without a header line are stored beside it as a rejects table.
     """
-    cells = inputs.cells(spark, data_dir)
-    out = work_path(spark, "crime_sheet_ingest", data_dir)
-    sheets.rejected_files(cells).write.mode("overwrite").parquet(f"{out}/rejected_files")
-    write_crime_csv(sheets.ingest_sheets(cells, CFG.city_order), f"{out}/crime_csv")
-    return read_crime_csv(spark, f"{out}/crime_csv")
+    return _ingested_sheets(spark, data_dir)[0]
 
 
 def sheet_rejected_files(spark, data_dir):
     """State spreadsheets without a header line, as the ingest stores them."""
-    crime_sheet_ingest(spark, data_dir)
-    return spark.read.parquet(f"{work_path(spark, 'crime_sheet_ingest', data_dir)}/rejected_files").select("file_name")
+    return _ingested_sheets(spark, data_dir)[1].select("file_name")
 
 
 def crime_csv_roundtrip(spark, data_dir):
@@ -422,5 +426,5 @@ def search_aware_classifier(spark, data_dir):
     rows = spark.read.parquet(path)
     train = encode.with_class_weights(inputs.train_part(rows))
     model_path = work_path(spark, "search_aware_model", data_dir, repr(CFG), input_state(spark, data_dir))
-    model = clf.fit_or_load(model_path, train, SEARCH_AWARE_FEATURES, CFG.gbt, CFG.seed)
+    model = clf.fit_or_load(model_path, train, SEARCH_AWARE_FEATURES, CFG.search_gbt, CFG.seed)
     return clf.score(model, inputs.test_part(rows), SEARCH_AWARE_FEATURES).select("stop_id", "label", "score")

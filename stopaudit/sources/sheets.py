@@ -51,7 +51,7 @@ def file_year(file_name: F.Column) -> F.Column:
 def sheet_headers(cells: DataFrame, name_part: str = "north") -> DataFrame:
     """One row per state file: year, header line number (null if none), rejected flag, data line count."""
     hdr = headers(cells, name_part)
-    counts = (state_lines(cells, name_part).join(F.broadcast(hdr), "file_name")
+    counts = (state_lines(cells, name_part).join(hdr, "file_name")
               .groupBy("file_name")
               .agg(F.count_if(F.col("row_no") > F.col("header_row_no")).alias("data_lines")))
     return hdr.join(counts, "file_name").select(
@@ -92,7 +92,7 @@ def sheet_column_names(cells: DataFrame, name_part: str = "north") -> DataFrame:
     """One row per non-null header cell of each accepted state file with its unified name."""
     hdr = headers(cells, name_part).filter(F.col("header_row_no").isNotNull())
     lines = state_lines(cells, name_part)
-    header_lines = lines.join(F.broadcast(hdr.select("file_name", F.col("header_row_no").alias("row_no"))),
+    header_lines = lines.join(hdr.select("file_name", F.col("header_row_no").alias("row_no")),
                               ["file_name", "row_no"])
     return (header_lines.select("file_name", F.posexplode("cells").alias("position", "raw_name"))
             .filter(F.col("raw_name").isNotNull())
@@ -113,7 +113,7 @@ def data_lines(cells: DataFrame, name_part: str = "north") -> DataFrame:
     """Lines after the header line of each accepted state file, with year and repaired city."""
     hdr = headers(cells, name_part).filter(F.col("header_row_no").isNotNull())
     lines = state_lines(cells, name_part)
-    return (lines.join(F.broadcast(hdr), "file_name")
+    return (lines.join(hdr, "file_name")
             .filter(F.col("row_no") > F.col("header_row_no"))
             .withColumn("city", repair_city(first_cell(F.col("cells")))))
 
@@ -135,7 +135,7 @@ def ingest_sheets(cells: DataFrame, cities: tuple[str, ...], name_part: str = "n
     layout = names.groupBy("file_name").agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "position"))).alias("layout"))
     rows = (data_lines(cells, name_part).filter(F.col("city").isin(*cities))
-            .join(F.broadcast(layout), "file_name"))
+            .join(layout, "file_name"))
     values = []
     for f in CRIME_SCHEMA.fields:
         if f.name in ("city", "year"):
