@@ -11,6 +11,8 @@ from stopaudit.llm.text import UPPER
 from stopaudit.session import fresh_path, stored
 
 WORDS = range(8)
+#: Addresses that a block of the filter takes on average at most, while it can grow: under 1 in 1000 others then pass it.
+PER_BLOCK = 32
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ def _place(address: Column, blocks: int) -> list[Column]:
     return [F.pmod(F.xxhash64(address), F.lit(blocks)).alias("block"), *[m.alias(f"bit{i}") for i, m in enumerate(masks)]]
 
 
-def filter_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], blocks: int = 1 << 15) -> DataFrame:
+def filter_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], max_blocks: int = 1 << 18) -> DataFrame:
     """Judge every page by ``rules``, and those that no rule fits by a list of blocked addresses.
 
     ``pages`` has ``url``; ``listed`` has ``url``, in any spelling and order, nulls and repeats included.
@@ -58,8 +60,8 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], blocks:
     or null) and verdict (allow or block), which replace input columns of those names. Pages without a rule
     are blocked if their canonical address is listed; an empty address never is. Every row returns once.
 
-    The list may be of any length. A blocked Bloom filter of it, which never has more than ``blocks`` rows of
-    nine numbers, is broadcast; only pages that may be listed go on to the exact hash join, which removes the
+    The list may be of any length. A blocked Bloom filter of it, which grows with it up to ``max_blocks`` rows of
+    nine numbers (room for eight million addresses), is broadcast; only pages that may be listed go on to the exact hash join, which removes the
     filter's false positives. The list's canonical addresses are written to the shared folder once, and Spark
     splits the partition of an address that very many pages have.
     """
@@ -74,6 +76,7 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], blocks:
 
     distinct = listed.select(canonical_url(F.col("url")).alias("address")).filter("address <> ''").distinct()
     addresses = stored(distinct, fresh_path(pages.sparkSession, "listed_urls"))
+    blocks = min(max_blocks, 1 << (addresses.count() // PER_BLOCK).bit_length())
     words = [F.bit_or(f"bit{i}").alias(f"word{i}") for i in WORDS]
     bloom = addresses.select(*_place(F.col("address"), blocks)).groupBy("block").agg(*words)
 
