@@ -54,14 +54,14 @@ def enrich_stops_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean stop table (re-deliveries collapsed, invalid records quarantined with a reason)."""
     out = work_path(spark, "stop_records_load", data_dir)
-    clean, _ = load_stop_records(inputs.stops(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
+    clean, _ = load_stop_records(inputs.stops(spark, data_dir), out)
     return clean.select(*STOP_COLUMNS)
 
 
 def stop_records_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop records that the load rejects, with the first rule that each fails, as stored."""
     out = work_path(spark, "stop_records_quarantine", data_dir)
-    _, rejected = load_stop_records(inputs.stops(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
+    _, rejected = load_stop_records(inputs.stops(spark, data_dir), out)
     return rejected.select(*STOP_COLUMNS, F.col("invalid_reason").alias("reason"))
 
 

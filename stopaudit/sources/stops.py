@@ -58,22 +58,18 @@ def invalid_reason(age_min: float = 10, age_max: float = 100) -> F.Column:
             .when(F.col("recorded_at") < F.col("stop_date").cast("timestamp_ntz"), "recorded_before_stop"))
 
 
-def load_stop_records(stops: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Collapse re-deliveries, split valid from invalid records and write both tables.
+def load_stop_records(stops: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Collapse re-deliveries, split valid from invalid records and write both.
 
-    Returns the clean and the quarantine table as stored. Both are overwritten on rerun, so the
-    same input always gives the same two tables.
+    One job writes one table, partitioned by ``rejected``. Returns the clean records and the quarantined
+    ones as stored, each read from its own partition. A rerun replaces the table, so the same input
+    always gives the same two parts.
     """
-    spark = stops.sparkSession
     checked = distinct_stops(stops).withColumn("invalid_reason", invalid_reason())
-    checked = checked.persist()
-    clean = checked.filter(F.col("invalid_reason").isNull()).select(*STOP_COLUMNS)
-    quarantine = checked.filter(F.col("invalid_reason").isNotNull())
-    clean.write.mode("overwrite").parquet(clean_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    checked.unpersist()
-    return (spark.read.schema(STOP_SCHEMA).parquet(clean_path),
-            spark.read.schema(quarantine.schema).parquet(quarantine_path))
+    checked = checked.withColumn("rejected", F.col("invalid_reason").isNotNull())
+    checked.write.mode("overwrite").partitionBy("rejected").parquet(path)
+    table = stops.sparkSession.read.schema(checked.schema).parquet(path)
+    return table.filter("not rejected").select(*STOP_COLUMNS), table.filter("rejected").drop("rejected")
 
 
 def merge_stops(table_path: str, delivery: DataFrame) -> DataFrame:

@@ -85,10 +85,12 @@ def test_stop_validation_and_quarantine(spark, scratch):
     rows = [stop(1), stop(1), stop(2, subject_age=999.0, hour=40.0), stop(3, hour=24.0), stop(4, subject_age=None),
             stop(5, recorded_at=dt.datetime(2014, 12, 31, 23, 0)), stop(6, subject_age=10.0, hour=23.0)]
     df = spark.createDataFrame(rows, STOP_SCHEMA)
-    clean, quarantine = load_stop_records(df, f"{scratch}/clean", f"{scratch}/q")
+    clean, quarantine = load_stop_records(df, f"{scratch}/stops")
     assert sorted(r["stop_id"] for r in clean.collect()) == [1, 4, 6]
     assert {r["stop_id"]: r["invalid_reason"] for r in quarantine.collect()} == {
         2: "age", 3: "hour", 5: "recorded_before_stop"}
+    clean, quarantine = load_stop_records(df.limit(0), f"{scratch}/none")
+    assert clean.columns == df.columns and clean.count() == quarantine.count() == 0
 
 
 def test_merges_are_idempotent(spark, scratch):
