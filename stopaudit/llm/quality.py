@@ -33,6 +33,7 @@ class QualityParams:
     max_train: int = 2000
     max_train_lines: int = 60
     common_docs: int = 10
+    copied: float = 0.8
     rounds: int = 100
 
 
@@ -171,23 +172,23 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, params: QualityParams = Q
     """Learn the line labeller from documents (doc_id, text) with a ``quality`` of 0 or 1 in ``labels``.
 
     A line is content if its document is good and fewer than ``common_docs`` of all documents have that line; menus and notices that
-    many share are boilerplate in good documents too. About ``max_train`` labelled documents are gathered, picked by a hash of
-    doc_id, those over ``max_train_lines`` left out; only line features and hashes leave the tasks. With one kind of line or none,
+    many share are boilerplate in good documents too. A good document that shares over ``copied`` of its text is a copy, and
+    all content. About ``max_train`` labelled documents are gathered, picked by a hash of doc_id, those over ``max_train_lines`` left out; only line features and hashes leave the tasks. With one kind of line or none,
     the model marks every line as content.
     """
     known = labels.filter("quality in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("id"), "quality").distinct()
     share = min(1.0, params.max_train / max(1, known.count()))
     picked = known.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    line = pa.struct([("steps", pa.list_(pa.int32())), ("key", pa.int64())])
+    line = pa.struct([("steps", pa.list_(pa.int32())), ("key", pa.int64()), ("size", pa.int32())])
 
     def keys(lines: list[bytes]) -> np.ndarray:
         return np.array([xxhash.xxh3_64_intdigest(x.strip(WHITE)) for x in lines], np.uint64).view(np.int64)
 
-    @F.arrow_udf("array<struct<steps: array<int>, key: bigint>>")
+    @F.arrow_udf("array<struct<steps: array<int>, key: bigint, size: int>>")
     def features(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in pieces(texts):
             found = [document_lines(x) for x in utf8(part)]
-            yield pa.array([[{"steps": line_features(*x), "key": k} for *x, k in zip(lines, again, keys(lines).tolist())] if 0 < len(lines) <= params.max_train_lines else None
+            yield pa.array([[{"steps": line_features(*x), "key": k, "size": len(x[0])} for *x, k in zip(lines, again, keys(lines).tolist())] if 0 < len(lines) <= params.max_train_lines else None
                             for lines, again in found], pa.list_(line))
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("id"))
@@ -203,7 +204,11 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, params: QualityParams = Q
 
     common = {r["key"] for r in docs.select(F.explode(met("text")).alias("key")).groupBy("key").count().filter(F.col("count") >= params.common_docs).collect()}
     rows.sort(key=lambda r: (r["doc_id"], r["quality"], [x["key"] for x in r["lines"]]))
-    told = [[int(r["quality"] == 1 and x["key"] not in common) for x in r["lines"]] for r in rows]
+    told = []
+    for r in rows:
+        shared = [x["key"] in common for x in r["lines"]]
+        copied = sum(x["size"] for x, s in zip(r["lines"], shared) if s) > params.copied * sum(x["size"] for x in r["lines"])
+        told.append([int(r["quality"] == 1 and (copied or not s)) for s in shared])
     if len({x for y in told for x in y}) < 2:
         return LineModel(np.ones(N_FEATURES), np.zeros((2, 2)))
     return train_lines([[x["steps"] for x in r["lines"]] for r in rows], told, params.rounds)

@@ -257,6 +257,15 @@ def test_shared_menus_in_good_documents_are_boilerplate(spark):
     assert 0.3 < content_share(new.encode(), model) < 0.7 and content_share(prose[0].encode(), model) == 1
 
 
+def test_copies_of_good_documents_are_content(spark):
+    # Made up: one page of prose copied thirty times, and as many bad pages of short marks.
+    prose = "\n".join(f"The {w} of the old mill were counted again in the spring, and nothing was missing." for w in ("stones", "wheels", "doors"))
+    rows = [(i, prose, 1) for i in range(30)] + [(i, f"{i} |\n# {i} $\n>> {i}", 0) for i in range(30, 60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    model = fit_line_model(docs.drop("quality"), docs.drop("text"))
+    assert content_share(prose.encode(), model) == 1 and content_share(b"7 |\n# 7 $\n>> 7", model) == 0
+
+
 def test_texts_without_letters_teach_no_language(spark):
     docs = spark.createDataFrame([(1, "123", "en"), (2, "?!", "de")], "doc_id int, text string, lang string")
     assert {r["lang_pred"] for r in identify_language(docs, fit_language_model(docs)).collect()} == {"und"}
