@@ -50,8 +50,12 @@ def filled(pattern: str, seed: Column, word: Column) -> Column:
     return F.concat(text, valid if last == "D" else F.pmod(valid.cast("int") + 3, F.lit(10)).cast("string"))
 
 
-def planted(docs: DataFrame) -> DataFrame:
-    """Short texts around one planted item each, every pattern once for each document with a word.
+#: Patterns in all.
+PATTERNS = sum(len(several) for kinds in (PERSONAL, PLAIN) for several in kinds.values())
+
+
+def planted(docs: DataFrame, per_document: int = PATTERNS) -> DataFrame:
+    """Short texts around one planted item each: ``per_document`` patterns for each document with a word, which differ from document to document.
 
     Returns doc_id (a number of its own), text, label (1 for personal data), planted_kind, planted_start and planted_end. The words around
     an item come from a random place of the document's text.
@@ -69,8 +73,9 @@ def planted(docs: DataFrame) -> DataFrame:
                 own = CHECKSUM if not label and pattern == PLAIN["secret"][-1] else cues[kind]
                 choice = F.pmod(F.xxhash64("seed", number), F.lit(len(own) * (1 if own is CHECKSUM else 2))).cast("int")
                 cue = F.coalesce(F.get(F.array(*map(F.lit, own)), choice), F.lit("token " if label and kind == "secret" else ""))
-                items.append(F.struct(F.xxhash64("seed", number).alias("doc_id"), F.lit(label).alias("label"), F.lit(kind).alias("planted_kind"), cue.alias("cue"),
-                                      filled(pattern, F.xxhash64("seed", number), F.col("word")).alias("item")))
-    rows = base.select("left", "right", F.explode(F.array(*items)).alias("x")).select("left", "right", "x.*")
+                chosen = F.pmod(F.xxhash64("seed") + number, F.lit(PATTERNS)) < per_document
+                items.append(F.when(chosen, F.struct(F.xxhash64("seed", number).alias("doc_id"), F.lit(label).alias("label"), F.lit(kind).alias("planted_kind"), cue.alias("cue"),
+                                      filled(pattern, F.xxhash64("seed", number), F.col("word")).alias("item"))))
+    rows = base.select("left", "right", F.explode(F.array(*items)).alias("x")).filter("x is not null").select("left", "right", "x.*")
     start = F.length("left") + 1 + F.length("cue")
     return rows.select("doc_id", F.concat("left", F.lit(" "), "cue", "item", F.lit(" "), "right").alias("text"), "label", "planted_kind", start.alias("planted_start"), (start + F.length("item")).alias("planted_end"))

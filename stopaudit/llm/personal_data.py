@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopaudit.llm.lookalikes import planted
+from stopaudit.llm.lookalikes import PATTERNS, planted
 
 #: The kinds with a pattern whose checked matches are always taken, and all kinds.
 CHECKED = ("email", "ip", "card", "phone")
@@ -46,9 +46,10 @@ FEATURES = ("n_digits", "n_chars", "n_groups", "n_dots", "n_letters", "n_capital
 
 @dataclass(frozen=True)
 class PersonalDataParams:
-    """``max_train`` documents at most, about, lend their words to train; ``precision`` is what a threshold must reach."""
+    """All documents lend their words to train: to every planted pattern if they are few, and to fewer patterns each, but one at least,
+    where ``planted`` items are reached so. ``precision`` is what a threshold must reach."""
 
-    max_train: int = 1500
+    planted: int = 75_000
     trees: int = 10
     depth: int = 5
     step: float = 0.3
@@ -146,9 +147,9 @@ class SpanModel:
     thresholds: dict[str, float]
 
 
-def labelled_spots(docs: DataFrame) -> DataFrame:
+def labelled_spots(docs: DataFrame, per_document: int = PATTERNS) -> DataFrame:
     """Candidates that cover the personal data (label 1) or the look-alikes (label 0) planted among the words of ``docs``, with their features."""
-    texts = planted(docs)
+    texts = planted(docs, per_document)
     spots = candidates(texts).join(texts.select(F.col("doc_id").alias("id"), "label", "planted_kind", "planted_start", "planted_end"), "id")
     end = F.col("start") + F.length("text")
     right = (F.col("start") <= F.col("planted_start") + 1) & (end >= F.col("planted_end") - 1) & (F.col("kind") == F.col("planted_kind"))
@@ -163,9 +164,8 @@ def fit_span_model(docs: DataFrame, params: PersonalDataParams = PersonalDataPar
     A fifth of them is held out to set each kind's threshold: the least probability, in steps of a hundredth, from which
     ``precision`` of the held-out spans are personal data. A kind that never reaches it is not added to, nor is any without documents.
     """
-    share = min(1.0, params.max_train / max(1, docs.count()))
-    part = F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(1_000_000))
-    spots = labelled_spots(docs.filter(part < int(share * 1_000_000))).select("id", "kind", "features", "label").checkpoint()
+    per_document = min(PATTERNS, -(-params.planted // max(1, docs.count())))
+    spots = labelled_spots(docs, per_document).select("id", "kind", "features", "label").checkpoint()
     held = F.pmod(F.xxhash64(F.lit(12), "id"), F.lit(5)) == 0
     learn = spots.filter(~held)
     if learn.select("label").distinct().count() < 2:

@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from stopaudit.llm.chat import fold_events, formatted, learned_text, read_turns, render_conversations
+from stopaudit.llm.lookalikes import PATTERNS, planted
 from stopaudit.llm.personal_data import SpanModel, _apart, _free_of_base, find_personal_data, fit_span_model, labelled_spots, redact
 from stopaudit.llm.url_filter import Rule, canonical_url, filter_urls
 from stopaudit.llm.warc import normalise_archive, normalise_archives, read_archives, write_archives
@@ -198,3 +199,11 @@ def test_pages_without_id_and_without_pages(spark, scratch):
         write_archives(rows, f"{scratch}/{name}", "2024-01-01T00:00:00Z")
         read = read_archives(normalise_archives(spark, f"{scratch}/{name}", f"{scratch}/{name}-new")).collect()
         assert sorted((r["record_id"] or "", r["payload_bytes"]) for r in read) == ([("", 1), ("<urn:page:1>", 0)] if name == "some" else [])
+
+
+def test_every_document_lends_its_words_to_planted_items(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat(F.lit("some words of text "), "id").alias("text"))
+    assert planted(docs).count() == 300 * PATTERNS
+    one = planted(docs, 1)
+    assert one.count() == one.select("text").distinct().count() == 300
+    assert one.select("label", "planted_kind").distinct().count() == 8
