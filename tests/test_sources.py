@@ -2,9 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from stopaudit.sources import sheets
+from stopaudit.sources import sheets, stops as sources
 from stopaudit.sources.crime import CRIME_SCHEMA, merge_crime, read_crime_csv, write_crime_csv
 from stopaudit.sources.stops import STOP_SCHEMA, load_stop_records, merge_stops
 
@@ -93,6 +94,18 @@ def test_stop_validation_and_quarantine(spark, scratch):
     assert clean.columns == df.columns and clean.count() == quarantine.count() == 0
 
 
+@pytest.mark.parametrize("most", [sources.MAX_REPEATED_IDS, 0])
+def test_load_shuffles_whole_rows_of_copies_alone(spark, scratch, monkeypatch, most):
+    moved, distinct = [], sources.distinct_stops
+    monkeypatch.setattr(sources, "distinct_stops", lambda df: moved.append(df.count()) or distinct(df))
+    monkeypatch.setattr(sources, "MAX_REPEATED_IDS", most, raising=False)
+    rows = [stop(i) for i in range(20)] + [stop(3), stop(3), stop(None), stop(None), stop(50, hour=40.0), stop(50, hour=40.0)]
+    clean, quarantine = load_stop_records(spark.createDataFrame(rows, STOP_SCHEMA), f"{scratch}/stops")
+    assert sorted(map(str, clean.collect())) == sorted(map(str, spark.createDataFrame([stop(i) for i in (None, *range(20))], STOP_SCHEMA).collect()))
+    assert [r["stop_id"] for r in quarantine.collect()] == [50]
+    assert moved == ([3 + 2, 2] if most else [24, 2])
+
+
 def test_merges_are_idempotent(spark, scratch):
     sch = "stop_id bigint, outcome string, recorded_at timestamp_ntz"
     t0 = dt.datetime(2015, 1, 1)
