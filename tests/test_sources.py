@@ -136,3 +136,9 @@ def test_rates_shuffle_only_their_columns(spark, data_root):
     from stopaudit.plans import queries
     plan = queries.arrest_rate_ci(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "subject_race" in plan and "hashpartitioning(stop_id" in plan and "violation" not in plan and "reason_for_stop" not in plan
+
+
+def test_logistic_fit_shuffles_only_its_columns(spark, data_root):
+    from stopaudit.plans import queries
+    plan = queries._model_rows(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "subject_age" in plan and "day_of_week" not in plan and "search_conducted" not in plan
